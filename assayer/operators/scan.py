@@ -126,14 +126,24 @@ def add_buckets(
     order: list[str],
     n_buckets: int | None = None,
     prefix: str = "_o",
+    sample_from: DataFrame | None = None,
 ) -> tuple[DataFrame, RangeBuckets]:
-    """Add ``_b`` (range bucket over keys then order, NULLs first) and ``_key`` (struct of keys)."""
-    parts: list[Column] = []
-    for name in list(keys) + list(order):
-        parts.extend(sortable(df, name))
-    names = [f"{prefix}{i}" for i in range(len(parts))]
-    with_parts = df.withColumns(dict(zip(names, parts)))
-    buckets = plan_buckets(with_parts, names, n_buckets)
+    """Add ``_b`` (range bucket over keys then order, NULLs first) and ``_key`` (struct of keys).
+
+    ``sample_from`` is a cheaper DataFrame with the same key and order columns
+    (for example the raw scan under an aggregation) used to place boundaries.
+    """
+
+    def with_parts_of(frame: DataFrame) -> tuple[DataFrame, list[str]]:
+        parts: list[Column] = []
+        for name in list(keys) + list(order):
+            parts.extend(sortable(frame, name))
+        names = [f"{prefix}{i}" for i in range(len(parts))]
+        return frame.withColumns(dict(zip(names, parts))), names
+
+    with_parts, names = with_parts_of(df)
+    sampled = with_parts if sample_from is None else with_parts_of(sample_from)[0]
+    buckets = plan_buckets(sampled.select(*names), names, n_buckets)
     out = with_parts.withColumn("_b", buckets.expr()).drop(*names)
     key_struct = F.struct(*[F.col(k) for k in keys]) if keys else F.struct(F.lit(0).alias("_all"))
     return out.withColumn("_key", key_struct), buckets
@@ -196,6 +206,7 @@ def keyed_prefix_count(
     weight: str | None = None,
     out: str = "before",
     n_buckets: int | None = None,
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out``: total weight of rows strictly before each row within its key.
 
@@ -204,7 +215,7 @@ def keyed_prefix_count(
     """
     w_col = F.col(weight) if weight else F.lit(1).cast("long")
     data = df.withColumn("_w", w_col.cast("long"))
-    data, _ = add_buckets(data, keys, order, n_buckets)
+    data, _ = add_buckets(data, keys, order, n_buckets, sample_from=sample_from)
     part = ["_b"] + list(keys)
     window = Window.partitionBy(*part).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     local = data.withColumn(
@@ -219,3 +230,50 @@ def keyed_prefix_count(
     res = attach_carry(local, carry)
     res = res.withColumn(out, F.coalesce(F.col("c_in"), F.lit(0).cast("long")) + F.col("_cum") - F.col("_w"))
     return res.drop("_b", "_key", "_w", "_cum", "c_in")
+
+
+def keyed_max_before(
+    df: DataFrame,
+    keys: list[str],
+    order: list[str],
+    value: str,
+    out: str = "max_before",
+    n_buckets: int | None = None,
+) -> DataFrame:
+    """Add ``out``: the greatest non-NULL ``value`` (a long) among rows strictly
+    before each row within its key, in ``order`` (NULLs first); NULL if none.
+
+    Rows tied on the whole order may see each other in either direction, so
+    callers order by enough columns to make that irrelevant.
+    """
+    data, _ = add_buckets(df, keys, order, n_buckets)
+    window = Window.partitionBy("_b", *keys).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    local = data.withColumns(
+        {
+            "_i": F.row_number().over(window).cast("long"),
+            "_prev": F.max(value).over(window.rowsBetween(Window.unboundedPreceding, -1)),
+            "_thru": F.max(value).over(window.rowsBetween(Window.unboundedPreceding, 0)),
+        }
+    )
+    order_struct = F.struct(*[F.struct(*sortable(data, c)) for c in order])
+    summary = local.groupBy("_b").agg(
+        F.min("_key").alias("first_key"),
+        F.max(
+            F.struct(
+                F.col("_key").alias("k"),
+                order_struct.alias("o"),
+                F.col("_i").alias("c"),
+                F.col("_thru").alias("m"),
+            )
+        ).alias("last"),
+    ).select(
+        "_b",
+        "first_key",
+        F.col("last.k").alias("last_key"),
+        F.col("last.c").alias("cnt"),
+        F.col("last.m").alias("m"),
+    )
+    carry = chain_carry(summary, period=0)
+    res = attach_carry(local, carry)
+    res = res.withColumn(out, F.greatest(F.col("pm_in"), F.col("_prev")))
+    return res.drop("_b", "_key", "_i", "_prev", "_thru", "c_in", "pm_in")

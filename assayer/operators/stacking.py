@@ -155,12 +155,10 @@ def expiry_array(arr: Column, days: int = 30, stack_days: int | None = None) ->
         F.array().cast(T.ArrayType(T.LongType())).alias("out"),
     )
     folded = F.aggregate(arr, init, _fold_step(stack_days, days))
-    return F.transform(
+    return F.zip_with(
         arr,
-        lambda x, i: x.withField(
-            "expire_time_after_purchase",
-            F.timestamp_millis(F.element_at(folded["out"], i + 1)),
-        ),
+        folded["out"],
+        lambda x, e: x.withField("expire_time_after_purchase", F.timestamp_millis(e)),
     )
 
 
@@ -172,28 +170,28 @@ CREATE OR REPLACE TEMPORARY FUNCTION {name}(
     expire_time_after_purchase: TIMESTAMP, transaction_id: BIGINT, created_at: TIMESTAMP>>)
 RETURNS ARRAY<STRUCT<user_id: BIGINT, product: BIGINT,
     expire_time_after_purchase: TIMESTAMP, transaction_id: BIGINT, created_at: TIMESTAMP>>
-RETURN transform(
+RETURN zip_with(
   purchases,
-  (x, i) -> named_struct(
+  aggregate(
+    purchases,
+    named_struct('e', CAST(NULL AS BIGINT), 'out', CAST(array() AS ARRAY<BIGINT>)),
+    (acc, y) -> named_struct(
+      'e', coalesce(
+        CASE WHEN y.created_at IS NULL THEN NULL
+             WHEN acc.e IS NULL OR unix_micros(y.created_at) > acc.e * 1000
+               THEN unix_millis(y.created_at) + {period}L
+             ELSE acc.e + {period}L END,
+        acc.e),
+      'out', concat(acc.out, array(
+        CASE WHEN y.created_at IS NULL THEN NULL
+             WHEN acc.e IS NULL OR unix_micros(y.created_at) > acc.e * 1000
+               THEN unix_millis(y.created_at) + {period}L
+             ELSE acc.e + {period}L END)))
+  ).out,
+  (x, e) -> named_struct(
     'user_id', x.user_id,
     'product', x.product,
-    'expire_time_after_purchase', timestamp_millis(element_at(
-      aggregate(
-        purchases,
-        named_struct('e', CAST(NULL AS BIGINT), 'out', CAST(array() AS ARRAY<BIGINT>)),
-        (acc, y) -> named_struct(
-          'e', coalesce(
-            CASE WHEN y.created_at IS NULL THEN NULL
-                 WHEN acc.e IS NULL OR unix_micros(y.created_at) > acc.e * 1000
-                   THEN unix_millis(y.created_at) + {period}L
-                 ELSE acc.e + {period}L END,
-            acc.e),
-          'out', concat(acc.out, array(
-            CASE WHEN y.created_at IS NULL THEN NULL
-                 WHEN acc.e IS NULL OR unix_micros(y.created_at) > acc.e * 1000
-                   THEN unix_millis(y.created_at) + {period}L
-                 ELSE acc.e + {period}L END)))
-      ).out, i + 1)),
+    'expire_time_after_purchase', timestamp_millis(e),
     'transaction_id', x.transaction_id,
     'created_at', x.created_at))
 """
