@@ -60,10 +60,13 @@ def stacking_cte(
     part = f"PARTITION BY {', '.join(keys)} " if keys else ""
     order = ", ".join(["created_at", "transaction_id"] + [f"{t} NULLS FIRST" for t in ties])
     key_sel = "".join(f"s.{k}, " for k in keys)
-    key_join = "".join(f"s.{k} = w.{k} AND " for k in keys)
+    key_join = "".join(f"s.{k} IS NOT DISTINCT FROM w.{k} AND " for k in keys)
+    final_join = " AND ".join(
+        [f"{{seq}}.{k} IS NOT DISTINCT FROM {{walk}}.{k}" for k in keys] + ["{seq}._n = {walk}._n"]
+    )
     key_cols = "".join(f"{k}, " for k in keys)
-    using = ", ".join(list(keys) + ["_n"])
     src, seq, walk, out = (f"{n}{suffix}" for n in ("src", "seq", "walk", "stacked"))
+    final_join = final_join.format(seq=seq, walk=walk)
     return f"""
 {src} AS ({source}),
 {seq} AS (
@@ -82,7 +85,7 @@ def stacking_cte(
   FROM {walk} w JOIN {seq} s ON {key_join}s._n = w._n + 1
 ),
 {out} AS (
-  SELECT {seq}.*, {walk}._e, {walk}._prev FROM {seq} JOIN {walk} USING ({using})
+  SELECT {seq}.*, {walk}._e, {walk}._prev FROM {seq} JOIN {walk} ON {final_join}
   UNION ALL
   SELECT {src}.*, NULL AS _n, NULL AS _e, NULL AS _prev FROM {src} WHERE created_at IS NULL
 )"""

@@ -527,7 +527,10 @@ cal AS (
 SELECT cal.hour, coalesce(h.n, 0) AS row_count, coalesce(h.n, 0) = 0 AS isFailed
 FROM cal LEFT JOIN h USING (hour)"""
 
-PURCHASE_HEALTH_SUMMARY_SQL = f"""SELECT
+PURCHASE_HEALTH_SUMMARY_SQL = f"""SELECT *,
+  row_count = 0 OR null_created_at > 0 OR repeated_rows > 0 OR reused_transaction_ids > 0
+    OR empty_load_hours > 0 AS isFailed
+FROM (SELECT
   (SELECT count(*) FROM purchases) AS row_count,
   (SELECT count(*) FROM purchases WHERE created_at IS NULL) AS null_created_at,
   (SELECT coalesce(sum(n - 1), 0) FROM (
@@ -536,9 +539,7 @@ PURCHASE_HEALTH_SUMMARY_SQL = f"""SELECT
   ) AS repeated_rows,
   (SELECT count(*) FROM (SELECT transaction_id FROM purchases WHERE created_at IS NOT NULL
                          GROUP BY transaction_id HAVING count(DISTINCT created_at) > 1)) AS reused_transaction_ids,
-  (SELECT count(*) FROM ({_LOAD_HOURS}) WHERE isFailed) AS empty_load_hours,
-  row_count = 0 OR null_created_at > 0 OR repeated_rows > 0 OR reused_transaction_ids > 0
-    OR empty_load_hours > 0 AS isFailed"""
+  (SELECT count(*) FROM ({_LOAD_HOURS}) WHERE isFailed) AS empty_load_hours)"""
 
 _LOAD_VERDICTS = """WITH ranked AS (
   SELECT load_id,
