@@ -61,30 +61,62 @@ class RangeBuckets:
     def count(self) -> int:
         return len(self.bounds) + 1
 
-    def _literal(self, bound: tuple) -> Column:
-        return F.struct(
-            *[F.lit(v).cast(t).alias(n) for v, t, n in zip(bound, self.types, self.names)]
-        )
+    def _literal(self, bound: tuple) -> str:
+        fields = []
+        for v, t, n in zip(bound, self.types, self.names):
+            fields.append(f"'{n}', {sql_literal(v, t)}")
+        return f"named_struct({', '.join(fields)})"
 
     def expr(self) -> Column:
+        """Binary search over the boundaries, as one SQL expression."""
         if not self.bounds:
             return F.lit(0)
-        key = F.struct(*[F.col(n) for n in self.names])
+        fields = ", ".join(f"'{n}', `{n}`" for n in self.names)
+        key = f"named_struct({fields})"
         lits = [self._literal(b) for b in self.bounds]
 
-        def search(lo: int, hi: int) -> Column:
+        def search(lo: int, hi: int) -> str:
             if lo == hi:
-                return F.lit(lo)
+                return str(lo)
             mid = (lo + hi + 1) // 2
-            return F.when(key >= lits[mid - 1], search(mid, hi)).otherwise(search(lo, mid - 1))
+            return (
+                f"CASE WHEN {key} >= {lits[mid - 1]} THEN {search(mid, hi)} "
+                f"ELSE {search(lo, mid - 1)} END"
+            )
+
+        return F.expr(search(0, len(lits)))
+
+
+def sql_literal(value, dtype: T.DataType) -> str:
+    """A typed SQL literal; strings travel as hex-encoded UTF-8, so any text is safe."""
+    if value is None:
+        return f"CAST(NULL AS {dtype.simpleString()})"
+    if isinstance(dtype, T.StringType):
+        return f"CAST(X'{value.encode('utf-8').hex()}' AS STRING)"
+    if isinstance(dtype, T.DoubleType):
+        return f"CAST('{float(value)!r}' AS DOUBLE)"
+    return f"CAST({int(value)} AS {dtype.simpleString()})"
 
-        return search(0, len(lits))
 
+def estimated_rows(df: DataFrame) -> int | None:
+    """Row estimate from the optimizer's size statistics, without running a job."""
+    try:
+        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:  # statistics are optional; fall back to counting
+        return None
+    width = max(8, sum(f.dataType.defaultSize() for f in df.schema.fields))
+    if size <= 0 or size >= 2**62:
+        return None
+    return max(1, size // width)
 
-def bucket_count(spark, n_rows: int) -> int:
-    """Enough buckets to keep every core busy, and about ROWS_PER_BUCKET rows each."""
-    parallel = spark.sparkContext.defaultParallelism
-    return int(min(MAX_BUCKETS, max(parallel, math.ceil(n_rows / ROWS_PER_BUCKET), 1)))
+
+def bucket_count(n_rows: int) -> int:
+    """About ROWS_PER_BUCKET rows per bucket, at most MAX_BUCKETS buckets.
+
+    One bucket means no sequence is split: below that size a key's whole
+    sequence fits one task comfortably and the plan is a plain keyed window.
+    """
+    return int(min(MAX_BUCKETS, max(1, math.ceil(n_rows / ROWS_PER_BUCKET))))
 
 
 def plan_buckets(
@@ -96,19 +128,30 @@ def plan_buckets(
     evaluations of the plan agree on every row's bucket.
     """
     types = [df.schema[n].dataType for n in order_names]
-    total = df.count()
+    total = estimated_rows(df)
     if n_buckets is None:
-        n_buckets = bucket_count(df.sparkSession, total)
-    if total == 0 or n_buckets <= 1:
+        if total is None:
+            total = df.count()
+        n_buckets = bucket_count(total)
+    if n_buckets <= 1:
+        return RangeBuckets(order_names, types, [])
+    if total is None:
+        total = df.count()
+    if total == 0:
         return RangeBuckets(order_names, types, [])
     want = n_buckets * SAMPLE_PER_BUCKET
     fraction = min(1.0, 2.0 * want / total)
-    sample = (
-        df.select(*order_names)
-        .sample(withReplacement=False, fraction=fraction, seed=seed)
-        .limit(4 * want)
-        .collect()
-    )
+    while True:
+        sample = (
+            df.select(*order_names)
+            .sample(withReplacement=False, fraction=fraction, seed=seed)
+            .limit(4 * want)
+            .collect()
+        )
+        # an overestimated row count gives a thin sample: widen it and draw again
+        if len(sample) >= want // 2 or fraction >= 1.0:
+            break
+        fraction = min(1.0, fraction * 8)
     keys = sorted(tuple(r) for r in sample)
     bounds: list[tuple] = []
     for i in range(1, n_buckets):
@@ -149,6 +192,25 @@ def add_buckets(
     return out.withColumn("_key", key_struct), buckets
 
 
+def bucket_key_summary(data: DataFrame, totals: dict[str, Column]) -> DataFrame:
+    """Per bucket: its first and last key, and ``totals`` of the last key in it.
+
+    Two aggregations with map-side combine: per (bucket, key), then per bucket.
+    The result has one row per bucket.
+    """
+    per_key = data.groupBy("_b", "_key").agg(*[c.alias(n) for n, c in totals.items()])
+    per_bucket = per_key.groupBy("_b").agg(
+        F.min("_key").alias("first_key"),
+        F.max(F.struct(F.col("_key").alias("k"), *[F.col(n) for n in totals])).alias("last"),
+    )
+    return per_bucket.select(
+        "_b",
+        "first_key",
+        F.col("last.k").alias("last_key"),
+        *[F.col(f"last.{n}").alias(n) for n in totals],
+    )
+
+
 def chain_carry(summary: DataFrame, period: int | None = None) -> DataFrame:
     """Carry into each bucket for its first key from the buckets before it.
 
@@ -215,19 +277,17 @@ def keyed_prefix_count(
     """
     w_col = F.col(weight) if weight else F.lit(1).cast("long")
     data = df.withColumn("_w", w_col.cast("long"))
-    data, _ = add_buckets(data, keys, order, n_buckets, sample_from=sample_from)
+    data, buckets = add_buckets(data, keys, order, n_buckets, sample_from=sample_from)
     part = ["_b"] + list(keys)
     window = Window.partitionBy(*part).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     local = data.withColumn(
         "_cum", F.sum("_w").over(window.rowsBetween(Window.unboundedPreceding, 0))
     )
-    order_struct = F.struct(*[F.struct(*sortable(data, c)) for c in order]) if order else F.lit(0)
-    summary = local.groupBy("_b").agg(
-        F.min("_key").alias("first_key"),
-        F.max(F.struct(F.col("_key").alias("k"), order_struct.alias("o"), F.col("_cum").alias("c"))).alias("last"),
-    ).select("_b", "first_key", F.col("last.k").alias("last_key"), F.col("last.c").alias("cnt"))
-    carry = chain_carry(summary)
-    res = attach_carry(local, carry)
+    if buckets.count == 1:
+        res = local.withColumn("c_in", F.lit(None).cast("long"))
+    else:
+        summary = bucket_key_summary(data, {"cnt": F.sum("_w")})
+        res = attach_carry(local, chain_carry(summary))
     res = res.withColumn(out, F.coalesce(F.col("c_in"), F.lit(0).cast("long")) + F.col("_cum") - F.col("_w"))
     return res.drop("_b", "_key", "_w", "_cum", "c_in")
 
@@ -246,34 +306,17 @@ def keyed_max_before(
     Rows tied on the whole order may see each other in either direction, so
     callers order by enough columns to make that irrelevant.
     """
-    data, _ = add_buckets(df, keys, order, n_buckets)
+    data, buckets = add_buckets(df, keys, order, n_buckets)
     window = Window.partitionBy("_b", *keys).orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    local = data.withColumns(
-        {
-            "_i": F.row_number().over(window).cast("long"),
-            "_prev": F.max(value).over(window.rowsBetween(Window.unboundedPreceding, -1)),
-            "_thru": F.max(value).over(window.rowsBetween(Window.unboundedPreceding, 0)),
-        }
-    )
-    order_struct = F.struct(*[F.struct(*sortable(data, c)) for c in order])
-    summary = local.groupBy("_b").agg(
-        F.min("_key").alias("first_key"),
-        F.max(
-            F.struct(
-                F.col("_key").alias("k"),
-                order_struct.alias("o"),
-                F.col("_i").alias("c"),
-                F.col("_thru").alias("m"),
-            )
-        ).alias("last"),
-    ).select(
-        "_b",
-        "first_key",
-        F.col("last.k").alias("last_key"),
-        F.col("last.c").alias("cnt"),
-        F.col("last.m").alias("m"),
+    local = data.withColumn(
+        "_prev", F.max(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
     )
-    carry = chain_carry(summary, period=0)
-    res = attach_carry(local, carry)
+    if buckets.count == 1:
+        res = local.withColumns({"c_in": F.lit(None).cast("long"), "pm_in": F.lit(None).cast("long")})
+    else:
+        summary = bucket_key_summary(
+            data, {"cnt": F.count(F.lit(1)).cast("long"), "m": F.max(value)}
+        )
+        res = attach_carry(local, chain_carry(summary, period=0))
     res = res.withColumn(out, F.greatest(F.col("pm_in"), F.col("_prev")))
-    return res.drop("_b", "_key", "_i", "_prev", "_thru", "c_in", "pm_in")
+    return res.drop("_b", "_key", "_prev", "c_in", "pm_in")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from assayer.functions.timestamps import period_ms
-from assayer.operators.scan import add_buckets, attach_carry, chain_carry, sortable
+from assayer.operators.scan import add_buckets, attach_carry, chain_carry
 
 FIRST, STACKED, RESTART = "first", "stacked", "restart"
 
@@ -56,7 +56,7 @@ def stack_expiry(
             "_ms": F.unix_millis(F.col(ts)),
         }
     )
-    data, _ = add_buckets(data, keys, ["_f", "_us", tx] + ties, n_buckets)
+    data, buckets = add_buckets(data, keys, ["_f", "_us", tx] + ties, n_buckets)
     window = Window.partitionBy("_b", *keys, "_f").orderBy(
         *[F.col(c).asc_nulls_first() for c in ["_us", tx] + ties]
     )
@@ -67,29 +67,10 @@ def stack_expiry(
     if branch:
         local = local.withColumn("_mprev", F.lag("_m").over(window))
 
-    timed = local.where(F.col("_f"))
-    order_struct = F.struct(
-        *[F.struct(*sortable(timed, c)) for c in ["_us", tx] + ties]
-    )
-    summary = timed.groupBy("_b").agg(
-        F.min("_key").alias("first_key"),
-        F.max(
-            F.struct(
-                F.col("_key").alias("k"),
-                order_struct.alias("o"),
-                F.col("_i").alias("c"),
-                F.col("_m").alias("m"),
-            )
-        ).alias("last"),
-    ).select(
-        "_b",
-        "first_key",
-        F.col("last.k").alias("last_key"),
-        F.col("last.c").alias("cnt"),
-        F.col("last.m").alias("m"),
-    )
-    carry = chain_carry(summary, period)
-    res = attach_carry(local, carry)
+    if buckets.count == 1:
+        res = local.withColumns({"c_in": F.lit(None).cast("long"), "pm_in": F.lit(None).cast("long")})
+    else:
+        res = _with_carry(data, local, tx, ties, period)
 
     c_in = F.coalesce(F.col("c_in"), F.lit(0).cast("long"))
     n = c_in + F.col("_i")
@@ -114,6 +95,38 @@ def stack_expiry(
     return res.select(*keep)
 
 
+def _with_carry(data: DataFrame, local: DataFrame, tx: str, ties: list[str], period: int) -> DataFrame:
+    """Join each row to the state its key carries in from earlier buckets.
+
+    Per bucket: its first and last timed key (an aggregate), then the last key's
+    count and maximum of ``t - (i - 1) * P`` from a window over that key's rows
+    in the bucket only (found with a semi-join against at most one key per
+    bucket). The carry table has one row per bucket and is broadcast.
+    """
+    timed = data.where(F.col("_f"))
+    ends = timed.groupBy("_b").agg(
+        F.min("_key").alias("first_key"), F.max("_key").alias("last_key")
+    )
+    tail_rows = timed.join(
+        F.broadcast(ends.select(F.col("_b").alias("_eb"), "last_key")),
+        (F.col("_b") == F.col("_eb")) & (F.col("_key") == F.col("last_key")),
+        "left_semi",
+    )
+    tail_window = Window.partitionBy("_b").orderBy(
+        *[F.col(c).asc_nulls_first() for c in ["_us", tx] + ties]
+    )
+    tail = (
+        tail_rows.withColumn("_ti", F.row_number().over(tail_window).cast("long"))
+        .groupBy("_b")
+        .agg(
+            F.max("_ti").alias("cnt"),
+            F.max(F.col("_ms") - (F.col("_ti") - 1) * F.lit(period)).alias("m"),
+        )
+    )
+    summary = ends.join(tail, "_b")
+    return attach_carry(local, chain_carry(summary, period))
+
+
 # ---------------------------------------------------------------------------
 # Per-key arrays: the record-array form of the same rule.
 
