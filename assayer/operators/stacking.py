@@ -57,11 +57,28 @@ def stack_expiry(
         }
     )
     data, buckets = add_buckets(data, keys, ["_f", "_us", tx] + ties, n_buckets)
-    window = Window.partitionBy("_b", *keys, "_f").orderBy(
+
+    # Exact copies (equal in every column kept) become one row with a weight
+    # ``_w``. The collapse runs after the exchange the window needs anyway, as a
+    # hash aggregation on that partitioning, so a huge group of copies is
+    # counted in a stream instead of being sorted; copies are expanded at the end.
+    kept = [c for c in df.columns if c not in (out, branch)]
+    part = (["_b"] if buckets.count > 1 else []) + keys + ["_f"]
+    packed = (
+        data.repartition(*part)
+        .groupBy(*part, "_b", "_key", "_us", "_ms", *[c for c in kept if c not in part])
+        .agg(F.count(F.lit(1)).alias("_w"))
+    )
+    window = Window.partitionBy(*part).orderBy(
         *[F.col(c).asc_nulls_first() for c in ["_us", tx] + ties]
     )
-    local = data.withColumn("_i", F.row_number().over(window).cast("long"))
-    local = local.withColumn("_v", F.col("_ms") - (F.col("_i") - 1) * F.lit(period)).withColumn(
+    # _s: local index of a group's first copy; its term t - (s - 1) * P is the
+    # largest of the group's, so the running maximum moves once per group.
+    local = packed.withColumn(
+        "_s",
+        F.sum("_w").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_w") + 1,
+    )
+    local = local.withColumn("_v", F.col("_ms") - (F.col("_s") - 1) * F.lit(period)).withColumn(
         "_m", F.max("_v").over(window.rowsBetween(Window.unboundedPreceding, 0))
     )
     if branch:
@@ -70,10 +87,11 @@ def stack_expiry(
     if buckets.count == 1:
         res = local.withColumns({"c_in": F.lit(None).cast("long"), "pm_in": F.lit(None).cast("long")})
     else:
-        res = _with_carry(data, local, tx, ties, period)
+        res = _with_carry(packed, local, tx, ties, period)
 
+    res = res.withColumn("_k", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_w") - 1)))
     c_in = F.coalesce(F.col("c_in"), F.lit(0).cast("long"))
-    n = c_in + F.col("_i")
+    n = c_in + F.col("_s") + F.col("_k")
     p = F.lit(period)
     best = F.greatest(F.col("pm_in"), F.col("_m") - c_in * p)
     expiry_ms = n * p + best
@@ -84,6 +102,7 @@ def stack_expiry(
             branch,
             F.when(~F.col("_f"), F.lit(None).cast("string"))
             .when(n == 1, F.lit(FIRST))
+            .when(F.col("_k") > 0, F.lit(STACKED))
             .when(F.col("_us") > prev_ms * 1000, F.lit(RESTART))
             .otherwise(F.lit(STACKED)),
         )
@@ -95,7 +114,7 @@ def stack_expiry(
     return res.select(*keep)
 
 
-def _with_carry(data: DataFrame, local: DataFrame, tx: str, ties: list[str], period: int) -> DataFrame:
+def _with_carry(packed: DataFrame, local: DataFrame, tx: str, ties: list[str], period: int) -> DataFrame:
     """Join each row to the state its key carries in from earlier buckets.
 
     Per bucket: its first and last timed key (an aggregate), then the last key's
@@ -103,7 +122,7 @@ def _with_carry(data: DataFrame, local: DataFrame, tx: str, ties: list[str], per
     in the bucket only (found with a semi-join against at most one key per
     bucket). The carry table has one row per bucket and is broadcast.
     """
-    timed = data.where(F.col("_f"))
+    timed = packed.where(F.col("_f"))
     ends = timed.groupBy("_b").agg(
         F.min("_key").alias("first_key"), F.max("_key").alias("last_key")
     )
@@ -116,11 +135,13 @@ def _with_carry(data: DataFrame, local: DataFrame, tx: str, ties: list[str], per
         *[F.col(c).asc_nulls_first() for c in ["_us", tx] + ties]
     )
     tail = (
-        tail_rows.withColumn("_ti", F.row_number().over(tail_window).cast("long"))
+        tail_rows.withColumn(
+            "_ti", F.sum("_w").over(tail_window.rowsBetween(Window.unboundedPreceding, 0))
+        )
         .groupBy("_b")
         .agg(
             F.max("_ti").alias("cnt"),
-            F.max(F.col("_ms") - (F.col("_ti") - 1) * F.lit(period)).alias("m"),
+            F.max(F.col("_ms") - (F.col("_ti") - F.col("_w")) * F.lit(period)).alias("m"),
         )
     )
     summary = ends.join(tail, "_b")

@@ -178,3 +178,21 @@ def test_no_python_in_stacking_plan(spark):
     rows = random_rows(10, 50)
     plan = stack_expiry(to_df(spark, rows))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_large_group_of_copies(spark):
+    rows = random_rows(11, 120)
+    hot = (1, 10, 5000, 1_609_459_200_000_000 + 123_456)
+    rows = rows + [hot] * 400
+    for buckets in (1, 6):
+        got = stack_expiry(to_df(spark, rows), n_buckets=buckets, branch="branch").select(
+            "user_id", "product_id", "transaction_id",
+            F.unix_micros("created_at"), F.unix_micros("expire_time_after_purchase"),
+        )
+        assert sorted(spark_rows(got), key=repr) == loop_expiries(rows)
+
+
+def test_one_shuffle_of_the_data(spark):
+    rows = random_rows(12, 60)
+    plan = stack_expiry(to_df(spark, rows))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
