@@ -1,4 +1,5 @@
-"""Test inputs built in the tests.
+"""Test inputs built in the tests. All users, products, ids and times here are
+made up for the tests.
 
 The two named cases are the worked examples of the stacking rule: continuous
 stacking, and a lapse followed by a restart whose last expectation is one day
@@ -44,7 +45,7 @@ def case_rows(name: str, rows):
     ]
 
 
-def reference_cases(spark):
+def worked_cases(spark):
     return spark.createDataFrame(case_rows("test1", TEST1) + case_rows("test2", TEST2), CASES_SCHEMA)
 
 

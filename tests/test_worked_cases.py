@@ -11,11 +11,11 @@ from assayer.operators import checks
 from assayer.operators.cases import run_cases, summarize_cases
 from assayer.operators.report import chain_reports, nested_json, text_report
 from assayer.sources.schemas import PURCHASES_SCHEMA
-from tests.fixtures import TEST1, reference_cases, ts
+from tests.fixtures import TEST1, worked_cases, ts
 
 
 def test_flat_report_matches_worked_examples(spark):
-    flat = run_cases(reference_cases(spark)).orderBy("test_id", "transaction_id").collect()
+    flat = run_cases(worked_cases(spark)).orderBy("test_id", "transaction_id").collect()
     got = {(r.test_id, r.transaction_id): r for r in flat}
     assert got[("test1", 70000003)].expire_time_after_purchase == ts("2021-03-23 09:01:00").replace(tzinfo=None)
     assert got[("test2", 70000002)].expire_time_after_purchase == ts("2021-02-22 09:30:00.042").replace(tzinfo=None)
@@ -25,7 +25,7 @@ def test_flat_report_matches_worked_examples(spark):
 
 
 def test_chained_report_and_json(spark):
-    cases = reference_cases(spark)
+    cases = worked_cases(spark)
     summary = summarize_cases(run_cases(cases))
     purchases = cases.where(F.col("test_id") == "test1").select(
         "user_id", "product_id", "expire_time_after_purchase", "transaction_id", "created_at",
@@ -59,7 +59,7 @@ def test_chained_report_and_json(spark):
 
 
 def test_text_report(spark):
-    cases = reference_cases(spark).where(F.col("test_id") == "test1")
+    cases = worked_cases(spark).where(F.col("test_id") == "test1")
     purchases = cases.select("transaction_id", "created_at")
     lines = {r.Test_results for r in text_report(checks.dataset_checks(purchases)).collect()}
     assert lines == {PARITY_LABEL + "passed", ORDER_LABEL + "passed"}
@@ -69,6 +69,6 @@ def test_text_report(spark):
 def test_mutant_is_caught(spark):
     from assayer.operators.cases import mutation_report
 
-    rows = mutation_report(reference_cases(spark)).where(F.col("test_id") == "test1").collect()
+    rows = mutation_report(worked_cases(spark)).where(F.col("test_id") == "test1").collect()
     assert sum(r.failed_31 for r in rows) == 3
     assert not any(r.failed_30 for r in rows)
