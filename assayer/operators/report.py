@@ -127,3 +127,18 @@ def failed_digest(report: DataFrame) -> DataFrame:
         F.col("n_failed").cast("long"),
         F.array_join("_f", ",").alias("failed_tests"),
     )
+
+
+def run_suite(cases: DataFrame, transform, checked: DataFrame, checks: list) -> DataFrame:
+    """Chain transformation tests and dataset checks into one nested report.
+
+    ``transform`` maps the case rows to the flat report (``test_id``,
+    ``transaction_id``, ``created_at``, ``expire_time_after_purchase``,
+    ``expected``, ``isFailed``), keeping cases independent; each of ``checks``
+    maps ``checked`` to verdict rows (``test_id``, ``isFailed``).
+    """
+    from assayer.operators.cases import summarize_cases
+    from assayer.operators.checks import verdict_rows
+
+    summary = summarize_cases(transform(cases))
+    return chain_reports(summary, verdict_rows([check(checked) for check in checks]))

@@ -16,6 +16,7 @@ from assayer.operators.report import (
     flatten_report,
     nested_json,
     nested_json_lines,
+    run_suite,
 )
 from assayer.plans.common import expiry_ts, output_dir, replace_table, stacking_cte, start
 from assayer.sources import read_cases, read_payments, read_purchases, read_suites
@@ -33,8 +34,15 @@ REPORT_SCHEMA = T.StructType(
 def chained_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Case verdicts with details, then both dataset checks on purchases (lazy)."""
     start(spark)
-    summary = summarize_cases(run_cases(read_cases(spark, data_dir)))
-    return chain_reports(summary, checks.dataset_checks(read_purchases(spark, data_dir)))
+    return run_suite(
+        read_cases(spark, data_dir),
+        run_cases,
+        read_purchases(spark, data_dir),
+        [
+            lambda p: checks.distinct_parity(p, "transaction_id", "created_at"),
+            lambda p: checks.order_agreement(p, "created_at", "transaction_id"),
+        ],
+    )
 
 
 def error_report(spark: SparkSession, exc: BaseException) -> DataFrame:

@@ -147,3 +147,34 @@ def test_hourly_counts_flags_gaps(spark):
     got = [(r.row_count, r.isFailed) for r in hourly_counts(df, "created_at").orderBy("hour").collect()]
     assert got == [(2, False), (0, True), (1, False)]
     assert hourly_counts(df.where(F.lit(False)), "created_at").count() == 0
+
+
+def test_array_sorted(spark):
+    from assayer.operators.stacking import purchase_records
+
+    df = purchases_from(
+        spark,
+        [(1, 1, 2, "2021-01-02 00:00:00"), (1, 1, 1, "2021-01-01 00:00:00"), (1, 1, 3, None)],
+    )
+    packed = purchase_records(df)
+    assert packed.select(checks.array_sorted("purchases").alias("ok")).first().ok is True
+    reversed_ = packed.select(F.reverse("purchases").alias("purchases"))
+    assert reversed_.select(checks.array_sorted("purchases").alias("ok")).first().ok is False
+
+
+def test_run_suite_with_another_transform(spark):
+    from assayer.operators.cases import compare_expected
+    from assayer.operators.report import run_suite
+    from tests.fixtures import worked_cases
+
+    def preset_only(cases):
+        return compare_expected(cases, "expire_time_after_purchase", "expected").select(
+            "test_id", "transaction_id", "created_at", "expire_time_after_purchase", "expected", "isFailed"
+        )
+
+    cases = worked_cases(spark)
+    report = run_suite(
+        cases, preset_only, cases, [lambda t: checks.distinct_parity(t, "transaction_id", "created_at")]
+    ).collect()
+    assert {r.test_id for r in report} == {"UDF test1", "UDF test2", checks.PARITY_LABEL}
+    assert all(r.isFailed is False for r in report if r.test_id.startswith("UDF"))
