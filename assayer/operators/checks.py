@@ -147,7 +147,7 @@ def key_sequence_order(
 def array_sorted(arr: str, field: str = "created_at") -> Column:
     """True when ``field`` is in ascending order (NULLs first) along each row's array."""
     values = F.transform(F.col(arr), lambda x: x[field])
-    return values == F.array_sort(values)
+    return values.eqNullSafe(F.sort_array(values, asc=True))
 
 
 def verdict_rows(checks: list[DataFrame]) -> DataFrame:
