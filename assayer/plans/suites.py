@@ -229,6 +229,10 @@ def isolated_suite_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _isolated_cases(spark: SparkSession, cases: DataFrame, path: str) -> DataFrame:
+    """Case verdicts, evaluated together; on failure, split by bits of a hash of
+    the case name until each failing case stands alone. Only the name of an
+    isolated failing case ever reaches the driver."""
+
     def attempt(subset: DataFrame, part: str) -> DataFrame:
         summary = summarize_cases(run_cases(subset)).select(
             "test_id", "isFailed", F.lit(None).cast("string").alias("error")
@@ -236,27 +240,25 @@ def _isolated_cases(spark: SparkSession, cases: DataFrame, path: str) -> DataFra
         summary.write.mode("overwrite").parquet(f"{path}/{part}")
         return spark.read.parquet(f"{path}/{part}")
 
-    try:
-        return attempt(cases, "all")
-    except Exception:  # isolate the failing cases below
-        pass
-    names = [r["test_id"] for r in cases.select("test_id").distinct().orderBy("test_id").collect()]
     parts: list[DataFrame] = []
     errors: list[tuple] = []
+    name_hash = F.xxhash64("test_id")
 
-    def split(group: list[str], label: str) -> None:
-        subset = cases.where(F.col("test_id").isin(group))
+    def split(cond, label: str, depth: int) -> None:
+        subset = cases.where(cond)
         try:
             parts.append(attempt(subset, label))
+            return
         except Exception as exc:  # narrowed further, or recorded as the case's error
-            if len(group) == 1:
-                errors.append(("UDF " + group[0], True, error_message(exc)))
+            names = [r["test_id"] for r in subset.select("test_id").distinct().limit(2).collect()]
+            if len(names) <= 1 or depth >= 64:
+                errors.extend(("UDF " + n, True, error_message(exc)) for n in names)
                 return
-            mid = len(group) // 2
-            split(group[:mid], label + "0")
-            split(group[mid:], label + "1")
+            bit = F.shiftright(name_hash, depth).bitwiseAND(F.lit(1))
+            split(cond & (bit == 0), label + "0", depth + 1)
+            split(cond & (bit == 1), label + "1", depth + 1)
 
-    split(names, "p")
+    split(F.lit(True), "p", 0)
     schema = T.StructType(
         [
             T.StructField("test_id", T.StringType()),

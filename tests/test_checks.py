@@ -178,3 +178,30 @@ def test_run_suite_with_another_transform(spark):
     ).collect()
     assert {r.test_id for r in report} == {"UDF test1", "UDF test2", checks.PARITY_LABEL}
     assert all(r.isFailed is False for r in report if r.test_id.startswith("UDF"))
+
+
+def test_isolated_cases_pin_down_the_failing_case(spark, monkeypatch):
+    import tempfile
+
+    from assayer.operators import cases as case_ops
+    from assayer.plans import suites
+    from tests.fixtures import case_rows, TEST1, TEST2
+    from assayer.sources.schemas import CASES_SCHEMA
+
+    data = spark.createDataFrame(
+        case_rows("good_a", TEST1) + case_rows("good_b", TEST2) + case_rows("broken", TEST1), CASES_SCHEMA
+    )
+    real = case_ops.run_cases
+
+    def fragile(cases, *args, **kwargs):
+        flat = real(cases, *args, **kwargs)
+        # raises while evaluating any row of the case named 'broken'
+        guard = F.when(F.col("test_id") == "broken", F.raise_error(F.lit("broken case"))).otherwise(F.lit(True))
+        return flat.where(guard)
+
+    monkeypatch.setattr(suites, "run_cases", fragile)
+    out = {r.test_id: r for r in suites._isolated_cases(spark, data, tempfile.mkdtemp(prefix="run-", dir="/tmp")).collect()}
+    assert set(out) == {"UDF good_a", "UDF good_b", "UDF broken"}
+    assert out["UDF broken"].isFailed is True and "broken case" in out["UDF broken"].error
+    assert out["UDF good_b"].isFailed is True and out["UDF good_b"].error is None
+    assert out["UDF good_a"].isFailed is False
