@@ -141,3 +141,17 @@ def test_load_monitor(spark):
     assert 2021010105 in failing
     assert {r.load_id for r in bad.collect()} == failing
     assert sorted(spark_rows(clean.unionByName(bad)), key=repr) == sorted(spark_rows(everything), key=repr)
+
+
+def test_event_time_stream_drops_only_rows_beyond_the_lateness_bound(spark):
+    from assayer.streaming.hourly import purchase_hour_counts
+
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing = os.path.join(work, "purchases")
+    write_landing(landing, sorted(LOADS))
+    streamed = purchase_hour_counts(spark, landing, os.path.join(work, "event_hours"), lateness="7 days")
+    # after the second load the latest purchase seen is 2021-03-01, so the
+    # watermark is 2021-02-22 and every purchase of the later loads is too late
+    on_time = all_rows(spark).where(F.col("load_id") <= 2021010101)
+    batch = hourly_counts(on_time, "created_at")
+    assert sorted(spark_rows(streamed)) == sorted(spark_rows(batch))
