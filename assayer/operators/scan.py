@@ -23,10 +23,14 @@ from pyspark.sql import types as T
 
 # Rows per bucket aimed at when the bucket count is derived from the row count.
 ROWS_PER_BUCKET = 2_000_000
-# Upper bound on buckets: the bucket expression is a binary search of this depth.
-MAX_BUCKETS = 1024
-# Sample rows drawn per bucket to place the boundaries.
+# Upper bound on buckets.
+MAX_BUCKETS = 4096
+# Up to this many boundaries the lookup is one nested CASE; above it, an
+# unrolled binary search over a literal boundary array (one projection per level).
+CASE_LIMIT = 64
+# Sample rows drawn per bucket to place the boundaries, and the cap on the sample.
 SAMPLE_PER_BUCKET = 20
+MAX_SAMPLE = 200_000
 
 
 def sortable(df: DataFrame, name: str) -> list[Column]:
@@ -67,12 +71,15 @@ class RangeBuckets:
             fields.append(f"'{n}', {sql_literal(v, t)}")
         return f"named_struct({', '.join(fields)})"
 
+    def _key(self) -> str:
+        fields = ", ".join(f"'{n}', `{n}`" for n in self.names)
+        return f"named_struct({fields})"
+
     def expr(self) -> Column:
-        """Binary search over the boundaries, as one SQL expression."""
+        """Binary search over few boundaries, as one nested CASE expression."""
         if not self.bounds:
             return F.lit(0)
-        fields = ", ".join(f"'{n}', `{n}`" for n in self.names)
-        key = f"named_struct({fields})"
+        key = self._key()
         lits = [self._literal(b) for b in self.bounds]
 
         def search(lo: int, hi: int) -> str:
@@ -86,6 +93,30 @@ class RangeBuckets:
 
         return F.expr(search(0, len(lits)))
 
+    def assign(self, df: DataFrame, out: str = "_b") -> DataFrame:
+        """Add ``out``: the number of boundaries at or below each row's key.
+
+        Many boundaries are searched without a large expression: they form one
+        literal array, and each level of an unrolled binary search is its own
+        projection (``pos += step`` when ``bounds[pos + step] <= key``), so the
+        code per row is a few array reads and comparisons.
+        """
+        if len(self.bounds) <= CASE_LIMIT:
+            return df.withColumn(out, self.expr())
+        k = len(self.bounds)
+        levels = math.ceil(math.log2(k + 1))
+        array = "array(" + ", ".join(self._literal(b) for b in self.bounds) + ")"
+        key = self._key()
+        frame = df.withColumns({"_bounds": F.expr(array), out: F.lit(0)})
+        for level in reversed(range(levels)):
+            step = 1 << level
+            probe = f"try_element_at(_bounds, `{out}` + {step})"
+            frame = frame.withColumn(
+                out,
+                F.expr(f"IF({probe} IS NOT NULL AND {key} >= {probe}, `{out}` + {step}, `{out}`)"),
+            )
+        return frame.drop("_bounds")
+
 
 def sql_literal(value, dtype: T.DataType) -> str:
     """A typed SQL literal; strings travel as hex-encoded UTF-8, so any text is safe."""
@@ -139,7 +170,7 @@ def plan_buckets(
         total = df.count()
     if total == 0:
         return RangeBuckets(order_names, types, [])
-    want = n_buckets * SAMPLE_PER_BUCKET
+    want = min(n_buckets * SAMPLE_PER_BUCKET, MAX_SAMPLE)
     fraction = min(1.0, 2.0 * want / total)
     while True:
         sample = (
@@ -187,7 +218,7 @@ def add_buckets(
     with_parts, names = with_parts_of(df)
     sampled = with_parts if sample_from is None else with_parts_of(sample_from)[0]
     buckets = plan_buckets(sampled.select(*names), names, n_buckets)
-    out = with_parts.withColumn("_b", buckets.expr()).drop(*names)
+    out = buckets.assign(with_parts, "_b").drop(*names)
     key_struct = F.struct(*[F.col(k) for k in keys]) if keys else F.struct(F.lit(0).alias("_all"))
     return out.withColumn("_key", key_struct), buckets
 

@@ -65,7 +65,7 @@ def test_ranks_match_brute_force_with_buckets(spark):
         return 1 + sum(1 for o in data if (key(o[first]), key(o[second])) < k)
 
     expected = sorted(((t, c, rank((t, c), 1, 0), rank((t, c), 0, 1)) for t, c in set(data)), key=repr)
-    for buckets in (1, 4, 11):
+    for buckets in (1, 4, 11, 90):
         got = pair_ranks(df, "c", "transaction_id", n_buckets=buckets).collect()
         assert sorted(((r.transaction_id, r.c, r.rank_ab, r.rank_ba) for r in got), key=repr) == expected
 
@@ -75,7 +75,7 @@ def test_keyed_scans_match_brute_force(spark):
     data = [(rng.randrange(0, 4), rng.randrange(0, 60), rng.choice([None, rng.randrange(0, 100)])) for _ in range(200)]
     data = list({(k, o): v for k, o, v in data}.items())
     df = spark.createDataFrame([(k, o, v) for (k, o), v in data], "k long, o long, v long")
-    for buckets in (1, 5):
+    for buckets in (1, 5, 80):
         before = keyed_prefix_count(df, ["k"], ["o"], n_buckets=buckets).collect()
         for r in before:
             assert r.before == sum(1 for (k, o), _ in data if k == r.k and o < r.o)

@@ -68,7 +68,7 @@ def to_df(spark, rows):
     return purchases_from(spark, [(u, p, t, text(c)) for u, p, t, c in rows])
 
 
-@pytest.mark.parametrize("seed,buckets", [(1, None), (2, 1), (3, 7), (4, 29)])
+@pytest.mark.parametrize("seed,buckets", [(1, None), (2, 1), (3, 7), (4, 29), (13, 150)])
 def test_matches_loop(spark, seed, buckets):
     rows = random_rows(seed, 300)
     df = to_df(spark, rows)
