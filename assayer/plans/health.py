@@ -128,10 +128,10 @@ pay AS (
          sum(amount_micros) FILTER (WHERE lower(trim(status)) IN ('completed', 'refunded')) AS net_micros
   FROM payment_transactions WHERE transaction_id IS NOT NULL GROUP BY transaction_id)
 SELECT b.transaction_id, CAST(NULL AS BIGINT) AS payment_id,
-       coalesce(n_payments, 0), coalesce(n_completed, 0), coalesce(n_refunded, 0),
-       coalesce(net_micros, 0),
+       coalesce(n_payments, 0) AS n_payments, coalesce(n_completed, 0) AS n_completed,
+       coalesce(n_refunded, 0) AS n_refunded, coalesce(net_micros, 0) AS net_micros,
        CASE WHEN coalesce(n_refunded, 0) > 0 THEN 'refunded'
-            WHEN coalesce(n_completed, 0) > 0 THEN 'paid' ELSE 'unpaid' END
+            WHEN coalesce(n_completed, 0) > 0 THEN 'paid' ELSE 'unpaid' END AS status
 FROM bought b LEFT JOIN pay USING (transaction_id)
 UNION ALL
 SELECT transaction_id, payment_id, 1,
