@@ -159,6 +159,12 @@ def verdict_rows(checks: list[DataFrame]) -> DataFrame:
     return rows
 
 
+def dataset_report(df: DataFrame, checks: list) -> DataFrame:
+    """Run several checks on one table: report rows ``test_id, isFailed, info``
+    (info NULL), one per check; each check maps ``df`` to verdict rows."""
+    return verdict_rows([check(df) for check in checks])
+
+
 def dataset_checks(
     df: DataFrame,
     a: str = "transaction_id",
@@ -166,12 +172,17 @@ def dataset_checks(
     parity_label: str = PARITY_LABEL,
     order_label: str = ORDER_LABEL,
 ) -> DataFrame:
-    """Both dataset checks as report rows (parity, then order agreement)."""
-    return verdict_rows(
+    """Both dataset checks as report rows (parity, then order agreement).
+
+    ``a`` is the id column and ``b`` the time column; order agreement ranks by
+    time then id against id then time.
+    """
+    return dataset_report(
+        df,
         [
-            distinct_parity(df, a, b, parity_label),
-            order_agreement(df, a, b, order_label),
-        ]
+            lambda t: distinct_parity(t, a, b, parity_label),
+            lambda t: order_agreement(t, b, a, order_label),
+        ],
     )
 
 
@@ -182,6 +193,7 @@ def empty_info() -> Column:
 __all__ = [
     "array_sorted",
     "dataset_checks",
+    "dataset_report",
     "distinct_parity",
     "empty_info",
     "key_sequence_order",
