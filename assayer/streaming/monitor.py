@@ -67,11 +67,11 @@ class LoadMonitor:
         if not include_last:
             newest = seen.agg(F.max("load_id").alias("m"))
             loads = loads.join(newest, F.col("load_id") < F.col("m"), "left_semi")
-        loads = loads.checkpoint(eager=True)
         if loads.isEmpty():
             return
         rows = self.spark.read.parquet(self.staging).join(loads, "load_id", "left_semi")
-        rows = rows.select(*PURCHASE_COLUMNS).checkpoint(eager=True)
+        rows = rows.select(*PURCHASE_COLUMNS)
+        # verdicts feed three writes; materialize them once
         verdicts = load_checks(rows).checkpoint(eager=True)
         failing = verdicts.where(F.col("isFailed")).select("load_id").distinct()
         clean = rows.join(failing, "load_id", "left_anti")
