@@ -64,11 +64,8 @@ def stack_expiry(
     # counted in a stream instead of being sorted; copies are expanded at the end.
     kept = [c for c in df.columns if c not in (out, branch)]
     part = (["_b"] if buckets.count > 1 else []) + keys + ["_f"]
-    packed = (
-        data.repartition(*part)
-        .groupBy(*part, "_b", "_key", "_us", "_ms", *[c for c in kept if c not in part])
-        .agg(F.count(F.lit(1)).alias("_w"))
-    )
+    grouping = part + [c for c in ["_b", "_key", "_us", "_ms", *kept] if c not in part]
+    packed = data.repartition(*part).groupBy(*grouping).agg(F.count(F.lit(1)).alias("_w"))
     window = Window.partitionBy(*part).orderBy(
         *[F.col(c).asc_nulls_first() for c in ["_us", tx] + ties]
     )
