@@ -41,7 +41,8 @@ def replace_keys(
     new_rows = new_rows.withColumn(BUCKET, key_bucket(keys, n_buckets))
     existing = read_keyed(spark, table_dir)
     if existing is None:
-        content = new_rows
+        # nothing is read from the target, so no lineage needs cutting
+        content = new_rows.repartition(BUCKET)
     else:
         touched_keys = new_rows.select(*keys).distinct()
         touched_buckets = new_rows.select(BUCKET).distinct()
@@ -49,7 +50,7 @@ def replace_keys(
             touched_keys, keys, "left_anti"
         )
         content = kept.unionByName(new_rows.select(*existing.columns))
-    content = content.repartition(BUCKET).checkpoint(eager=True)
+        content = content.repartition(BUCKET).checkpoint(eager=True)
     (
         content.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
