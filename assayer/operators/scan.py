@@ -10,6 +10,8 @@ embedded as literals, so that every evaluation assigns the same bucket. Each
 spans several buckets is stitched together through a per-bucket summary that has
 one row per bucket, so the carry table is bounded by the bucket count and is
 broadcast. A hot key, or a global order, is therefore spread over many tasks.
+Inputs small enough for one bucket skip all of this: their plan is a plain
+keyed window.
 """
 
 from __future__ import annotations
@@ -155,7 +157,9 @@ def plan_buckets(
 ) -> RangeBuckets:
     """Place range boundaries over ``order_names`` (already sortable, non-null columns).
 
-    Runs a count and a bounded sample; the boundaries become literals, so later
+    The row count comes from the optimizer's size statistics (a count job only
+    when there are none); one bucket needs no boundaries and no job. Otherwise a
+    bounded sample is drawn, and the boundaries become literals, so later
     evaluations of the plan agree on every row's bucket.
     """
     types = [df.schema[n].dataType for n in order_names]
