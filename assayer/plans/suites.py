@@ -323,3 +323,11 @@ report AS (
 SELECT count(*) AS n_tests, count(*) FILTER (WHERE failed) AS n_failed,
        coalesce(string_agg(test_id, ',' ORDER BY test_id) FILTER (WHERE failed), '') AS failed_tests
 FROM report"""
+
+ISOLATED_SUITE_RUN_SQL = f"""{_CASE_FLAT}
+SELECT 'UDF ' || test_id AS test_id, failed AS isFailed, CAST(NULL AS VARCHAR) AS error FROM stats
+UNION ALL SELECT test_id, failed, NULL FROM ({_CHECK_VERDICTS})
+UNION ALL SELECT 'Row count of purchases is above 0: ', count(*) = 0, NULL FROM purchases
+UNION ALL SELECT 'Row count of payment_transactions is above 0: ', count(*) = 0, NULL FROM payment_transactions
+UNION ALL SELECT 'Row count of purchase_cases is above 0: ', count(*) = 0, NULL FROM purchase_cases
+UNION ALL SELECT 'Row count of suites is above 0: ', count(*) = 0, NULL FROM suites"""

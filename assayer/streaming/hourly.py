@@ -85,3 +85,15 @@ def hourly_purchase_health_event_time(spark: SparkSession, data_dir: str) -> Dat
     start(spark)
     base = output_dir(spark, "hourly_purchase_stream", data_dir)
     return purchase_hour_counts(spark, stream_glob(data_dir), base)
+
+
+# Reference SQL (DuckDB, over views named after the tables) for the registered
+# event-time job, which reads the purchase table as one micro-batch: no row can
+# be late, so it counts every timed purchase per purchase hour.
+HOURLY_PURCHASE_HEALTH_SQL = """WITH h AS (
+  SELECT time_bucket(INTERVAL 1 HOUR, created_at, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS hour, count(*) AS n
+  FROM purchases WHERE created_at IS NOT NULL GROUP BY 1),
+cal AS (
+  SELECT unnest(generate_series(min(hour), max(hour), INTERVAL 1 HOUR)) AS hour FROM h HAVING count(*) > 0)
+SELECT cal.hour, coalesce(h.n, 0) AS row_count, coalesce(h.n, 0) = 0 AS isFailed
+FROM cal LEFT JOIN h USING (hour)"""
