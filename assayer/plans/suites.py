@@ -331,3 +331,7 @@ UNION ALL SELECT 'Row count of purchases is above 0: ', count(*) = 0, NULL FROM
 UNION ALL SELECT 'Row count of payment_transactions is above 0: ', count(*) = 0, NULL FROM payment_transactions
 UNION ALL SELECT 'Row count of purchase_cases is above 0: ', count(*) = 0, NULL FROM purchase_cases
 UNION ALL SELECT 'Row count of suites is above 0: ', count(*) = 0, NULL FROM suites"""
+
+REPORT_HISTORY_APPEND_SQL = f"""{_CASE_FLAT}
+SELECT 'manual' AS run_id, 'UDF ' || test_id AS test_id, failed AS isFailed, n AS n_rows FROM stats
+UNION ALL SELECT 'manual', test_id, failed, 0 FROM ({_CHECK_VERDICTS})"""
