@@ -7,6 +7,8 @@ import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+import pyarrow.dataset as ds
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -82,3 +84,29 @@ def with_results(
 
     chosen = [df[c] for c in keep] + [df[c].alias(f"input_{i}") for i, c in enumerate(inputs)]
     return df.select(*chosen).mapInArrow(run, schema)
+
+
+def store_by_part(df: DataFrame, name: str) -> str:
+    """Write ``df`` with one folder for each value of its column ``part``; returns the path.
+
+    Tasks that work on a part again read its folder with ``read_part``, so what was learned
+    about a part comes back to it without moving its texts.
+    """
+    path = job_dir(df.sparkSession, "llm", f"{name}-{uuid.uuid4().hex}")
+    df.repartition("part").write.partitionBy("part").parquet(path)
+    return path
+
+
+def open_shared(path: str) -> tuple[fs.FileSystem, str]:
+    """File system and path of a location in the shared folder, as seen by any task."""
+    if path.startswith("file:"):
+        path = "/" + path.removeprefix("file:").lstrip("/")
+    return fs.FileSystem.from_uri(path)
+
+
+def read_part(path: str, part: int, columns: list[str]) -> pa.Table | None:
+    """The rows that ``store_by_part`` wrote for ``part``, or None if there are none."""
+    system, root = open_shared(posixpath.join(path, f"part={part}"))
+    if system.get_file_info(root).type == fs.FileType.NotFound:
+        return None
+    return ds.dataset(root, filesystem=system, format="parquet").to_table(columns=columns)
