@@ -18,12 +18,12 @@ from pyspark.sql import types as T
 from assayer.llm.texts import documents, remainder, with_results
 
 UNKNOWN = "und"
-DIMENSIONS = 4096
+DIMENSIONS = 8192
 #: Sample texts per language from which centroids are learned.
 SAMPLE_PER_LANGUAGE = 256
 CENTROIDS_PER_LANGUAGE = 4
 #: A text is rejected below this part of the closeness that 99% of the sample reach.
-REJECT_BELOW = 0.5
+REJECT_BELOW = 0.1
 #: A text with so many different trigrams reaches about 0.7 of the cosine of a long one.
 HALFWAY_TRIGRAMS = 100
 
@@ -51,7 +51,7 @@ def trigram_counts(texts: list[str | None]) -> np.ndarray:
         if len(a) < 3:
             continue
         code = (a[:-2] << 16 | a[1:-1] << 8 | a[2:]) * np.uint32(2654435761)
-        out[row] = np.log1p(np.bincount(code >> np.uint32(20), minlength=DIMENSIONS))
+        out[row] = np.log1p(np.bincount(code >> np.uint32(19), minlength=DIMENSIONS))
     return out
 
 

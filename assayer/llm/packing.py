@@ -9,6 +9,7 @@ best fit, longest pieces first.
 
 from __future__ import annotations
 
+import base64
 import os
 from bisect import bisect_left
 from collections import defaultdict
@@ -16,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,8 +26,11 @@ from assayer.llm.texts import documents, slices, small_batches, store
 
 CAPACITY = 2048
 END_ID = 0
-TOKENIZER_FILE = "byte_bpe_50k.json"
-_CACHED_WORDS = 300_000
+TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
+#: How the tokenizer cuts text into words before it merges bytes.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The special token that follows the listed ones.
+END_OF_TEXT = "<|endoftext|>"
 
 PIECE_FIELDS = [
     T.StructField("piece", T.IntegerType()),
@@ -35,37 +40,13 @@ PIECE_FIELDS = [
 ]
 
 
-class WordTokenizer:
-    """Token ids of whole texts, with the ids of words seen before kept at hand.
-
-    Byte-level BPE never merges across a space that a visible character follows, so a text
-    may be cut there without changing its ids. A text with other runs of white space around
-    a space is tokenised whole.
-    """
-
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
-
-    def __call__(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers."""
-        cut = []
-        for text in texts:
-            first, *rest = (text or "").split(" ")
-            plain = not any(not w or w[0].isspace() for w in rest)
-            cut.append([first, *[" " + w for w in rest]] if plain else [text])
-        if len(self.known) > _CACHED_WORDS:
-            self.known.clear()
-        new = list({w for words in cut for w in words if w not in self.known})
-        self.known.update(zip(new, self._encode(new)))
-        return [b"".join(map(self.known.__getitem__, words)) for words in cut]
+def load_tokenizer(path: str) -> tiktoken.Encoding:
+    """The byte-level tokenizer whose tokens and ranks are listed in the file at ``path``."""
+    with open(path, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding(
+        "from-file", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)}
+    )
 
 
 def tokenized_pieces(
@@ -82,13 +63,13 @@ def tokenized_pieces(
     schema = T.StructType([*(docs.schema[c] for c in keep), *PIECE_FIELDS])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = WordTokenizer(tokenizer)
+        encoding = load_tokenizer(tokenizer)
         end = np.array([END_ID], "<u4").tobytes()
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, 1 << 20):
                 rows, piece, start, length, ids = [], [], [], [], []
-                for row, found in enumerate(encode(part.column(len(keep)).to_pylist())):
-                    found += end
+                for row, text in enumerate(part.column(len(keep)).to_pylist()):
+                    found = encoding.encode_to_numpy(text or "", allowed_special="all").astype("<u4").tobytes() + end
                     n = len(found) // 4
                     cuts = [0, *range((n - 1) % capacity + 1, n + 1, capacity)]
                     for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
