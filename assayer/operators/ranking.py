@@ -33,12 +33,10 @@ def pair_ranks(
     source = df.select(*keys, a, b)
     pairs = source.groupBy(*keys, a, b).agg(F.count(F.lit(1)).alias("weight"))
     ranked = keyed_prefix_count(
-        pairs, keys, [a, b], weight="weight", out="_before_ab", n_buckets=n_buckets,
-        sample_from=source,
+        pairs, keys, [a, b], weight="weight", out="_before_ab", n_buckets=n_buckets
     )
     ranked = keyed_prefix_count(
-        ranked, keys, [b, a], weight="weight", out="_before_ba", n_buckets=n_buckets,
-        sample_from=source,
+        ranked, keys, [b, a], weight="weight", out="_before_ba", n_buckets=n_buckets
     )
     return ranked.select(
         *keys,

@@ -3,228 +3,37 @@
 Several results here are prefix computations over an ordered sequence per key:
 the stacked expiry is a running max-plus value, a rank is a running count.
 A plain window puts each key (or, for a global order, the whole table) into one
-task. Instead the rows are cut into range buckets over the composite order
-(key, then order columns), using boundaries taken from a bounded sample and
-embedded as literals, so that every evaluation assigns the same bucket. Each
-(bucket, key) piece is scanned by an ordinary window in parallel; a key that
-spans several buckets is stitched together through a per-bucket summary that has
-one row per bucket, so the carry table is bounded by the bucket count and is
-broadcast. A hot key, or a global order, is therefore spread over many tasks.
-Inputs small enough for one bucket skip all of this: their plan is a plain
-keyed window.
+task. Instead Spark range-partitions the rows over the composite order (key, then
+order columns), and the partition becomes the row's bucket. Each (bucket, key)
+piece is scanned by an ordinary window in parallel; a key that spans several
+buckets is stitched together through a per-bucket summary that has one row per
+bucket, so the carry table is bounded by the partition count and is broadcast. A
+hot key, or a global order, is therefore spread over many tasks.
 """
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# Rows per bucket aimed at when the bucket count is derived from the row count.
-ROWS_PER_BUCKET = 2_000_000
-# Upper bound on buckets.
-MAX_BUCKETS = 4096
-# Up to this many boundaries the lookup is one nested CASE; above it, an
-# unrolled binary search over a literal boundary array (one projection per level).
-CASE_LIMIT = 64
-# Sample rows drawn per bucket to place the boundaries, and the cap on the sample.
-SAMPLE_PER_BUCKET = 20
-MAX_SAMPLE = 200_000
-
-
-def sortable(df: DataFrame, name: str) -> list[Column]:
-    """Columns whose ascending lexicographic order is ``name`` ascending, NULLs first."""
-    dtype = df.schema[name].dataType
-    c = F.col(name)
-    flag = c.isNotNull().cast("int")
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        value = F.coalesce(F.unix_micros(c.cast("timestamp")), F.lit(0).cast("long"))
-    elif isinstance(dtype, T.StringType):
-        value = F.coalesce(c, F.lit(""))
-    elif isinstance(dtype, T.BooleanType):
-        value = F.coalesce(c.cast("int"), F.lit(0))
-    elif isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
-        value = F.coalesce(c.cast("long"), F.lit(0).cast("long"))
-    elif isinstance(dtype, T.DateType):
-        value = F.coalesce(F.unix_date(c).cast("long"), F.lit(0).cast("long"))
-    else:
-        value = F.coalesce(c.cast("double"), F.lit(0.0))
-    return [flag, value]
-
-
-@dataclass
-class RangeBuckets:
-    """Boundaries over a composite order; bucket = number of boundaries <= row."""
-
-    names: list[str]
-    types: list[T.DataType]
-    bounds: list[tuple]
-
-    @property
-    def count(self) -> int:
-        return len(self.bounds) + 1
-
-    def _literal(self, bound: tuple) -> str:
-        fields = []
-        for v, t, n in zip(bound, self.types, self.names):
-            fields.append(f"'{n}', {sql_literal(v, t)}")
-        return f"named_struct({', '.join(fields)})"
-
-    def _key(self) -> str:
-        fields = ", ".join(f"'{n}', `{n}`" for n in self.names)
-        return f"named_struct({fields})"
-
-    def expr(self) -> Column:
-        """Binary search over few boundaries, as one nested CASE expression."""
-        if not self.bounds:
-            return F.lit(0)
-        key = self._key()
-        lits = [self._literal(b) for b in self.bounds]
-
-        def search(lo: int, hi: int) -> str:
-            if lo == hi:
-                return str(lo)
-            mid = (lo + hi + 1) // 2
-            return (
-                f"CASE WHEN {key} >= {lits[mid - 1]} THEN {search(mid, hi)} "
-                f"ELSE {search(lo, mid - 1)} END"
-            )
-
-        return F.expr(search(0, len(lits)))
-
-    def assign(self, df: DataFrame, out: str = "_b") -> DataFrame:
-        """Add ``out``: the number of boundaries at or below each row's key.
-
-        Many boundaries are searched without a large expression: they form one
-        literal array, and each level of an unrolled binary search is its own
-        projection (``pos += step`` when ``bounds[pos + step] <= key``), so the
-        code per row is a few array reads and comparisons.
-        """
-        if len(self.bounds) <= CASE_LIMIT:
-            return df.withColumn(out, self.expr())
-        k = len(self.bounds)
-        levels = math.ceil(math.log2(k + 1))
-        array = "array(" + ", ".join(self._literal(b) for b in self.bounds) + ")"
-        key = self._key()
-        frame = df.withColumns({"_bounds": F.expr(array), out: F.lit(0)})
-        for level in reversed(range(levels)):
-            step = 1 << level
-            probe = f"try_element_at(_bounds, `{out}` + {step})"
-            frame = frame.withColumn(
-                out,
-                F.expr(f"IF({probe} IS NOT NULL AND {key} >= {probe}, `{out}` + {step}, `{out}`)"),
-            )
-        return frame.drop("_bounds")
-
-
-def sql_literal(value, dtype: T.DataType) -> str:
-    """A typed SQL literal; strings travel as hex-encoded UTF-8, so any text is safe."""
-    if value is None:
-        return f"CAST(NULL AS {dtype.simpleString()})"
-    if isinstance(dtype, T.StringType):
-        return f"CAST(X'{value.encode('utf-8').hex()}' AS STRING)"
-    if isinstance(dtype, T.DoubleType):
-        return f"CAST('{float(value)!r}' AS DOUBLE)"
-    return f"CAST({int(value)} AS {dtype.simpleString()})"
-
 
-def estimated_rows(df: DataFrame) -> int | None:
-    """Row estimate from the optimizer's size statistics, without running a job."""
-    try:
-        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
-    except Exception:  # statistics are optional; fall back to counting
-        return None
-    width = max(8, sum(f.dataType.defaultSize() for f in df.schema.fields))
-    if size <= 0 or size >= 2**62:
-        return None
-    return max(1, size // width)
-
-
-def bucket_count(n_rows: int) -> int:
-    """About ROWS_PER_BUCKET rows per bucket, at most MAX_BUCKETS buckets.
-
-    One bucket means no sequence is split: below that size a key's whole
-    sequence fits one task comfortably and the plan is a plain keyed window.
-    """
-    return int(min(MAX_BUCKETS, max(1, math.ceil(n_rows / ROWS_PER_BUCKET))))
-
-
-def plan_buckets(
-    df: DataFrame, order_names: list[str], n_buckets: int | None = None, seed: int = 11
-) -> RangeBuckets:
-    """Place range boundaries over ``order_names`` (already sortable, non-null columns).
-
-    The row count comes from the optimizer's size statistics (a count job only
-    when there are none); one bucket needs no boundaries and no job. Otherwise a
-    bounded sample is drawn, and the boundaries become literals, so later
-    evaluations of the plan agree on every row's bucket.
-    """
-    types = [df.schema[n].dataType for n in order_names]
-    total = estimated_rows(df)
-    if n_buckets is None:
-        if total is None:
-            total = df.count()
-        n_buckets = bucket_count(total)
-    if n_buckets <= 1:
-        return RangeBuckets(order_names, types, [])
-    if total is None:
-        total = df.count()
-    if total == 0:
-        return RangeBuckets(order_names, types, [])
-    want = min(n_buckets * SAMPLE_PER_BUCKET, MAX_SAMPLE)
-    fraction = min(1.0, 2.0 * want / total)
-    while True:
-        sample = (
-            df.select(*order_names)
-            .sample(withReplacement=False, fraction=fraction, seed=seed)
-            .limit(4 * want)
-            .collect()
-        )
-        # an overestimated row count gives a thin sample: widen it and draw again
-        if len(sample) >= want // 2 or fraction >= 1.0:
-            break
-        fraction = min(1.0, fraction * 8)
-    keys = sorted(tuple(r) for r in sample)
-    bounds: list[tuple] = []
-    for i in range(1, n_buckets):
-        if not keys:
-            break
-        k = keys[(i * len(keys)) // n_buckets]
-        if not bounds or k > bounds[-1]:
-            bounds.append(k)
-    return RangeBuckets(order_names, types, bounds)
+from assayer.session import stored
 
 
 def add_buckets(
-    df: DataFrame,
-    keys: list[str],
-    order: list[str],
-    n_buckets: int | None = None,
-    prefix: str = "_o",
-    sample_from: DataFrame | None = None,
-) -> tuple[DataFrame, RangeBuckets]:
+    df: DataFrame, keys: list[str], order: list[str], n_buckets: int | None = None
+) -> DataFrame:
     """Add ``_b`` (range bucket over keys then order, NULLs first) and ``_key`` (struct of keys).
 
-    ``sample_from`` is a cheaper DataFrame with the same key and order columns
-    (for example the raw scan under an aggregation) used to place boundaries.
+    There are as many buckets as shuffle partitions unless ``n_buckets`` says otherwise,
+    so they grow in number with the cluster. Spark places the boundaries from a sample that
+    may differ between runs of a plan, so the rows are stored with their buckets once, and
+    all later steps read the same ones.
     """
-
-    def with_parts_of(frame: DataFrame) -> tuple[DataFrame, list[str]]:
-        parts: list[Column] = []
-        for name in list(keys) + list(order):
-            parts.extend(sortable(frame, name))
-        names = [f"{prefix}{i}" for i in range(len(parts))]
-        return frame.withColumns(dict(zip(names, parts))), names
-
-    with_parts, names = with_parts_of(df)
-    sampled = with_parts if sample_from is None else with_parts_of(sample_from)[0]
-    buckets = plan_buckets(sampled.select(*names), names, n_buckets)
-    out = buckets.assign(with_parts, "_b").drop(*names)
-    key_struct = F.struct(*[F.col(k) for k in keys]) if keys else F.struct(F.lit(0).alias("_all"))
-    return out.withColumn("_key", key_struct), buckets
+    n = n_buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by = [F.col(c).asc_nulls_first() for c in [*keys, *order]]
+    key = F.struct(*[F.col(k) for k in keys]) if keys else F.struct(F.lit(0).alias("_all"))
+    ranged = df.repartitionByRange(n, *by).withColumn("_b", F.spark_partition_id())
+    return stored(ranged, "buckets").withColumn("_key", key)
 
 
 def bucket_key_summary(data: DataFrame, totals: dict[str, Column]) -> DataFrame:
@@ -303,7 +112,6 @@ def keyed_prefix_count(
     weight: str | None = None,
     out: str = "before",
     n_buckets: int | None = None,
-    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out``: total weight of rows strictly before each row within its key.
 
@@ -312,17 +120,14 @@ def keyed_prefix_count(
     """
     w_col = F.col(weight) if weight else F.lit(1).cast("long")
     data = df.withColumn("_w", w_col.cast("long"))
-    data, buckets = add_buckets(data, keys, order, n_buckets, sample_from=sample_from)
+    data = add_buckets(data, keys, order, n_buckets)
     part = ["_b"] + list(keys)
     window = Window.partitionBy(*part).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     local = data.withColumn(
         "_cum", F.sum("_w").over(window.rowsBetween(Window.unboundedPreceding, 0))
     )
-    if buckets.count == 1:
-        res = local.withColumn("c_in", F.lit(None).cast("long"))
-    else:
-        summary = bucket_key_summary(data, {"cnt": F.sum("_w")})
-        res = attach_carry(local, chain_carry(summary))
+    summary = bucket_key_summary(data, {"cnt": F.sum("_w")})
+    res = attach_carry(local, chain_carry(summary))
     res = res.withColumn(out, F.coalesce(F.col("c_in"), F.lit(0).cast("long")) + F.col("_cum") - F.col("_w"))
     return res.drop("_b", "_key", "_w", "_cum", "c_in")
 
@@ -341,17 +146,12 @@ def keyed_max_before(
     Rows tied on the whole order may see each other in either direction, so
     callers order by enough columns to make that irrelevant.
     """
-    data, buckets = add_buckets(df, keys, order, n_buckets)
+    data = add_buckets(df, keys, order, n_buckets)
     window = Window.partitionBy("_b", *keys).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     local = data.withColumn(
         "_prev", F.max(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
     )
-    if buckets.count == 1:
-        res = local.withColumns({"c_in": F.lit(None).cast("long"), "pm_in": F.lit(None).cast("long")})
-    else:
-        summary = bucket_key_summary(
-            data, {"cnt": F.count(F.lit(1)).cast("long"), "m": F.max(value)}
-        )
-        res = attach_carry(local, chain_carry(summary, period=0))
+    summary = bucket_key_summary(data, {"cnt": F.count(F.lit(1)).cast("long"), "m": F.max(value)})
+    res = attach_carry(local, chain_carry(summary, period=0))
     res = res.withColumn(out, F.greatest(F.col("pm_in"), F.col("_prev")))
     return res.drop("_b", "_key", "_prev", "c_in", "pm_in")

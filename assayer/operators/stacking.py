@@ -56,16 +56,12 @@ def stack_expiry(
             "_ms": F.unix_millis(F.col(ts)),
         }
     )
-    data, buckets = add_buckets(data, keys, ["_f", "_us", tx] + ties, n_buckets)
-
-    # Exact copies (equal in every column kept) become one row with a weight
-    # ``_w``. The collapse runs after the exchange the window needs anyway, as a
-    # hash aggregation on that partitioning, so a huge group of copies is
-    # counted in a stream instead of being sorted; copies are expanded at the end.
+    # Exact copies (equal in every column kept) become one row with a weight ``_w``,
+    # counted before anything is shuffled; copies are expanded at the end.
     kept = [c for c in df.columns if c not in (out, branch)]
-    part = (["_b"] if buckets.count > 1 else []) + keys + ["_f"]
-    grouping = part + [c for c in ["_b", "_key", "_us", "_ms", *kept] if c not in part]
-    packed = data.repartition(*part).groupBy(*grouping).agg(F.count(F.lit(1)).alias("_w"))
+    counted = data.groupBy(*kept, "_f", "_us", "_ms").agg(F.count(F.lit(1)).alias("_w"))
+    packed = add_buckets(counted, keys, ["_f", "_us", tx] + ties, n_buckets)
+    part = ["_b", *keys, "_f"]
     window = Window.partitionBy(*part).orderBy(
         *[F.col(c).asc_nulls_first() for c in ["_us", tx] + ties]
     )
@@ -81,12 +77,7 @@ def stack_expiry(
     if branch:
         local = local.withColumn("_mprev", F.lag("_m").over(window))
 
-    if buckets.count == 1:
-        res = local.withColumns({"c_in": F.lit(None).cast("long"), "pm_in": F.lit(None).cast("long")})
-    else:
-        res = _with_carry(packed, local, tx, ties, period)
-
-    res = res.withColumn("_k", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_w") - 1)))
+    res = expand_copies(_with_carry(packed, local, tx, ties, period), "_w", "_k")
     c_in = F.coalesce(F.col("c_in"), F.lit(0).cast("long"))
     n = c_in + F.col("_s") + F.col("_k")
     p = F.lit(period)
@@ -111,6 +102,17 @@ def stack_expiry(
     return res.select(*keep)
 
 
+def expand_copies(df: DataFrame, weight: str, number: str) -> DataFrame:
+    """Repeat each row ``weight`` times, numbered from 0; arrays hold about the square root of the weight."""
+    zero = F.lit(0).cast("long")
+    step = F.ceil(F.sqrt(weight)).cast("long")
+    first = df.withColumn("_step", step).withColumn(
+        "_first", F.explode(F.sequence(zero, F.col(weight) - 1, F.col("_step")))
+    )
+    last = F.least(F.col("_first") + F.col("_step"), F.col(weight)) - 1
+    return first.withColumn(number, F.explode(F.sequence(F.col("_first"), last))).drop("_first", "_step")
+
+
 def _with_carry(packed: DataFrame, local: DataFrame, tx: str, ties: list[str], period: int) -> DataFrame:
     """Join each row to the state its key carries in from earlier buckets.
 

@@ -12,6 +12,7 @@ from assayer.operators.health import hourly_counts
 from assayer.operators.ranking import pair_ranks, rows_with_ranks
 from assayer.operators.report import text_report
 from assayer.operators.stacking import (
+    expand_copies,
     purchase_records,
     register_expiry_function,
     stack_expiry,
@@ -62,7 +63,8 @@ def stacked_purchases(purchases: DataFrame, branch: str | None = None) -> DataFr
 def expiry_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every purchase with its stacked expiry, per user and product."""
     start(spark)
-    return stacked_purchases(read_purchases(spark, data_dir)).select(*EXPIRY_COLUMNS)
+    purchases = read_purchases(spark, data_dir).select(*EXPIRY_COLUMNS)
+    return stacked_purchases(purchases).select(*EXPIRY_COLUMNS)
 
 
 def expiry_stacking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +78,8 @@ def expiry_stacking_single_sequence(spark: SparkSession, data_dir: str) -> DataF
     Still distributed: the single sequence is cut into range buckets.
     """
     start(spark)
-    p = read_purchases(spark, data_dir).withColumn("_given", F.col("expire_time_after_purchase"))
+    p = read_purchases(spark, data_dir).select(*EXPIRY_COLUMNS)
+    p = p.withColumn("_given", F.col("expire_time_after_purchase"))
     return stack_expiry(p, keys=[], ties=["_given"]).select(*EXPIRY_COLUMNS)
 
 
@@ -297,7 +300,7 @@ def flag_rows(purchases: DataFrame) -> DataFrame:
         .select("transaction_id", F.lit(True).alias("reused_transaction_id"))
     )
     flagged = distinct_rows.join(reused, "transaction_id", "left")
-    expanded = flagged.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n"))))
+    expanded = expand_copies(flagged, "_n", "_copy")
     return expanded.select(
         *PURCHASE_COLUMNS,
         F.col("created_at").isNull().alias("null_created_at"),

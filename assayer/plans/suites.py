@@ -108,8 +108,9 @@ def report_history_append(
         .partitionBy("run_id")
         .parquet(path)
     )
-    stored = spark.read.parquet(path).where(F.col("run_id") == F.lit(run_id))
-    return stored.select("run_id", "test_id", "isFailed", "n_rows")
+    # a declared schema, or Spark would read a run named like a number or date as one
+    history = spark.read.schema(rows.schema).parquet(path)
+    return history.where(F.col("run_id") == F.lit(run_id)).select(*rows.columns)
 
 
 def case_stats(flat: DataFrame) -> DataFrame:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import posixpath
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -42,3 +43,13 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
 def source_tag(path: str) -> str:
     """Short stable tag of an input location, so outputs of different inputs never mix."""
     return hashlib.sha1(path.rstrip("/").encode("utf-8")).hexdigest()[:12]
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once into a new folder of the shared folder and read it back.
+
+    Unlike ``checkpoint()``, which computes its input twice, this runs the plan once.
+    """
+    path = job_dir(df.sparkSession, "steps", f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

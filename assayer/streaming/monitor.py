@@ -1,15 +1,12 @@
 """Check every load of purchases as it streams in; pass clean loads on,
 quarantine loads that fail.
 
-A load (rows sharing ``load_id``) may span micro-batches, so incoming rows are
-first staged per batch. Loads stream in order, so a load is complete once a
-later load has been seen; complete loads are checked as a whole with both
-dataset checks. Rows of passing loads go to the clean table, rows of failing
-loads to the quarantine folder, and the verdicts to the report. Each closing
-step writes its three outputs into folders named after the micro-batch that
-closed them, and the report last; a retried batch recomputes the same loads and
-overwrites the same folders, so nothing is lost or duplicated. When the input
-is exhausted, the loads still open are closed too.
+A load (rows sharing ``load_id``) may span micro-batches and may go on after a restart
+or after later loads have been seen. So incoming rows are first staged, and then every
+load that the batch touched is checked again as a whole. Its rows go to the clean table
+or to quarantine, and its verdict to the report, in folders named after the batch. What
+the latest batch says about a load replaces what earlier ones said. A retried batch
+overwrites its own folders, so nothing is lost or duplicated.
 """
 
 from __future__ import annotations
@@ -22,84 +19,81 @@ from pyspark.sql.utils import AnalysisException
 
 from assayer.plans.common import output_dir, start
 from assayer.plans.purchases import PURCHASE_COLUMNS, load_checks
+from assayer.session import stored
 from assayer.streaming.source import purchase_stream, run_available, stream_glob
 
 REPORT_COLUMNS = ["load_id", "test_id", "row_count", "isFailed"]
 
 
+REPORT_SCHEMA = "load_id long, test_id string, row_count long, isFailed boolean"
+#: Staged rows lie in folders of so many neighbouring load ids, a month for hourly loads.
+LOADS_PER_FOLDER = 10_000
+
+
 class LoadMonitor:
     """Folders of one monitor: staging, clean table, quarantine and report."""
 
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
-        self.base = base
         self.staging = posixpath.join(base, "staging")
-        self.seen = posixpath.join(base, "seen_loads")
         self.clean = posixpath.join(base, "clean")
         self.quarantine = posixpath.join(base, "quarantine")
         self.report = posixpath.join(base, "report")
         self.checkpoint = posixpath.join(base, "checkpoint")
 
-    def _read(self, path: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(path)
-        except AnalysisException:
-            return None
-
-    def stage(self, batch: DataFrame, batch_id: int) -> None:
-        """Keep a micro-batch's rows and the loads it carried (idempotent per batch)."""
-        batch.select(*PURCHASE_COLUMNS).write.mode("overwrite").parquet(
-            f"{self.staging}/batch_id={batch_id}"
-        )
-        batch.select("load_id").distinct().write.mode("overwrite").parquet(
-            f"{self.seen}/batch_id={batch_id}"
-        )
-
-    def close(self, tag: str, include_last: bool) -> None:
-        """Check every complete load not yet reported, writing under ``close=<tag>``."""
-        seen = self._read(self.seen)
-        if seen is None:
-            return
-        loads = seen.select("load_id").distinct()
-        done = self._read(self.report)
-        if done is not None:
-            loads = loads.join(done.select("load_id").distinct(), "load_id", "left_anti")
-        if not include_last:
-            newest = seen.agg(F.max("load_id").alias("m"))
-            loads = loads.join(newest, F.col("load_id") < F.col("m"), "left_semi")
-        if loads.isEmpty():
+    def on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Stage the batch, then check again every load that it has rows of."""
+        folder = F.floor(F.col("load_id") / LOADS_PER_FOLDER)
+        batch.select(*PURCHASE_COLUMNS, folder.alias("folder")).write.mode("overwrite").partitionBy(
+            "folder"
+        ).parquet(f"{self.staging}/batch_id={batch_id}")
+        staged = self._read(self.staging)
+        if staged is None:
             return
-        rows = self.spark.read.parquet(self.staging).join(loads, "load_id", "left_semi")
-        rows = rows.select(*PURCHASE_COLUMNS)
-        # verdicts feed three writes; materialize them once
-        verdicts = load_checks(rows).checkpoint(eager=True)
+        new = staged.where(F.col("batch_id") == batch_id)
+        folders = [r.folder for r in new.select("folder").distinct().collect()]
+        rows = (
+            staged.where(F.col("folder").isin(folders) & (F.col("batch_id") <= batch_id))
+            .join(new.select("load_id").distinct(), "load_id", "left_semi")
+            .select(*PURCHASE_COLUMNS)
+        )
+        verdicts = stored(load_checks(rows), "verdicts")  # for three writes
         failing = verdicts.where(F.col("isFailed")).select("load_id").distinct()
         clean = rows.join(failing, "load_id", "left_anti")
         bad = rows.join(failing, "load_id", "left_semi")
         for frame, path in ((clean, self.clean), (bad, self.quarantine), (verdicts, self.report)):
-            frame.write.mode("overwrite").parquet(f"{path}/close={tag}")
-
-    def on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.stage(batch, batch_id)
-        self.close(f"batch{batch_id}", include_last=False)
+            frame.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
     def run(self, source: str) -> None:
         writer = purchase_stream(self.spark, source).writeStream.foreachBatch(self.on_batch)
         run_available(writer, self.checkpoint)
-        last = self._read(self.seen)
-        tag = "final" if last is None else f"final{last.agg(F.max('batch_id')).first()[0]}"
-        self.close(tag, include_last=True)
+
+    def _read(self, path: str) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(path)
+        except AnalysisException:  # nothing has been written there yet
+            return None
+
+    def _latest(self, path: str) -> DataFrame | None:
+        """Rows at ``path`` from the batch that last checked their load."""
+        rows, report = self._read(path), self._read(self.report)
+        if rows is None or report is None:
+            return None
+        last = report.groupBy("load_id").agg(F.max("batch_id").alias("batch_id"))
+        return rows.join(last, ["load_id", "batch_id"], "left_semi")
 
     def report_rows(self) -> DataFrame:
-        report = self._read(self.report)
-        return report.select(*REPORT_COLUMNS) if report is not None else None
+        report = self._latest(self.report)
+        if report is None:
+            return self.spark.createDataFrame([], REPORT_SCHEMA)
+        return report.select(*REPORT_COLUMNS)
 
     def quarantined_rows(self) -> DataFrame | None:
-        bad = self._read(self.quarantine)
+        bad = self._latest(self.quarantine)
         return bad.select(*PURCHASE_COLUMNS) if bad is not None else None
 
     def clean_rows(self) -> DataFrame | None:
-        clean = self._read(self.clean)
+        clean = self._latest(self.clean)
         return clean.select(*PURCHASE_COLUMNS) if clean is not None else None
 
 

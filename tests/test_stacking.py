@@ -192,7 +192,9 @@ def test_large_group_of_copies(spark):
         assert sorted(spark_rows(got), key=repr) == loop_expiries(rows)
 
 
-def test_one_shuffle_of_the_data(spark):
+def test_many_ranges_scan_the_stored_rows_a_few_times(spark):
     rows = random_rows(12, 60)
-    plan = stack_expiry(to_df(spark, rows))._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange hashpartitioning") == 1
+    plan = stack_expiry(to_df(spark, rows), n_buckets=40)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") <= 4
+    assert plan.count("Exchange hashpartitioning") <= 6
+    assert "Exchange SinglePartition" not in plan.split("BroadcastExchange")[0]  # rows never meet in one task

@@ -3,6 +3,7 @@ including a late purchase and a restart."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -69,7 +70,12 @@ def write_landing(folder, load_ids):
     for load_id in load_ids:
         cols = list(zip(*load_rows(load_id)))
         table = pa.Table.from_arrays([pa.array(c, type=f.type) for c, f in zip(cols, SCHEMA)], schema=SCHEMA)
-        pq.write_table(table, os.path.join(folder, f"load-{load_id}.parquet"))
+        path = os.path.join(folder, f"load-{load_id}.parquet")
+        pq.write_table(table, path + ".tmp")
+        # streams take files by modification time; loads arrive a second apart
+        arrived = 1_700_000_000 + sorted(LOADS).index(load_id)
+        os.utime(path + ".tmp", (arrived, arrived))
+        os.rename(path + ".tmp", path)
 
 
 def all_rows(spark):
@@ -155,3 +161,26 @@ def test_event_time_stream_drops_only_rows_beyond_the_lateness_bound(spark):
     on_time = all_rows(spark).where(F.col("load_id") <= 2021010101)
     batch = hourly_counts(on_time, "created_at")
     assert sorted(spark_rows(streamed)) == sorted(spark_rows(batch))
+
+
+def test_load_split_over_a_restart_is_checked_again_as_a_whole(spark):
+    from assayer.sources.schemas import PURCHASES_SCHEMA
+
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing = os.path.join(work, "purchases")
+    at = [dt.datetime(2021, 1, 1, hour, tzinfo=dt.timezone.utc) for hour in range(4)]
+    # made up for the test: the third row repeats an id at another time, so the load fails
+    rows = [(1, 1, None, 10, at[0], 2021010100, at[3]), (1, 1, None, 11, at[1], 2021010100, at[3]),
+            (1, 1, None, 10, at[2], 2021010100, at[3])]
+    later = [(2, 1, None, 12, at[3], 2021010101, at[3])]
+    monitor = LoadMonitor(spark, os.path.join(work, "monitor"))
+    os.makedirs(landing)
+    assert monitor.report_rows().count() == 0
+    verdicts = []
+    for part in (rows[:2] + later, rows[2:]):
+        spark.createDataFrame(part, PURCHASES_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        monitor.run(landing)
+        verdicts.append({r.load_id for r in monitor.report_rows().where("isFailed").collect()})
+    assert verdicts == [set(), {2021010100}]
+    assert monitor.clean_rows().count() == 1
+    assert monitor.quarantined_rows().count() == 3
