@@ -28,7 +28,7 @@ DISCOUNT = 0.5
 #: Marks the start and end of a text; no UTF-8 text holds it.
 EDGE = 0xFF
 _LANES = 4096
-_WORDS_HELD = 400_000
+_WORDS_HELD = 250_000
 _PART_SHIFT = 33  # of monotonically_increasing_id
 
 
@@ -209,7 +209,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, keys, totals = None, np.zeros(0, np.int64), np.zeros(0, np.int64)
         for batch in batches:
-            for piece in slices(batch):
+            for piece in slices(batch, 2 << 20):
                 texts = [lowered(t) for t in piece.column(2).to_pylist()]
                 split = [t.split() for t in texts]
                 parts = piece.column(0).to_numpy() >> _PART_SHIFT
