@@ -37,9 +37,13 @@ def stack_expiry(
     ties: list[str] | tuple[str, ...] = (),
     branch: str | None = None,
     n_buckets: int | None = None,
+    millis: bool = False,
 ) -> DataFrame:
     """Add (or replace) ``out`` with the stacked expiry of every row.
 
+    With ``millis`` it is a number of milliseconds since 1970, which also holds expiries
+    beyond the range of timestamps.
+
     ``keys`` partition the sequences (empty: the whole table is one sequence).
     Rows are ordered by ``ts``, then ``tx``, then ``ties`` (NULLs first); ties
     only decide which of several otherwise equal rows gets which expiry. With
@@ -83,7 +87,7 @@ def stack_expiry(
     p = F.lit(period)
     best = F.greatest(F.col("pm_in"), F.col("_m") - c_in * p)
     expiry_ms = n * p + best
-    res = res.withColumn(out, F.when(F.col("_f"), F.timestamp_millis(expiry_ms)))
+    res = res.withColumn(out, F.when(F.col("_f"), expiry_ms if millis else F.timestamp_millis(expiry_ms)))
     if branch:
         prev_ms = (n - 1) * p + F.greatest(F.col("pm_in"), F.col("_mprev") - c_in * p)
         res = res.withColumn(

@@ -83,6 +83,39 @@ def expiry_stacking_single_sequence(spark: SparkSession, data_dir: str) -> DataF
     return stack_expiry(p, keys=[], ties=["_given"]).select(*EXPIRY_COLUMNS)
 
 
+def stacking_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stacked expiries of purchases that a stuck sender repeated, each copy counting."""
+    start(spark)
+    names = ["user_id", "product_id", "transaction_id", "created_at"]
+    replays = read_purchases(spark, f"{data_dir}/purchase_replays.parquet").select(*names)
+    return stack_expiry(replays, out="expiry_ms", millis=True).select(*names, "expiry_ms")
+
+
+def expiry_stacking_ties_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases delivered with contradicting expiries, with the range of computed ones.
+
+    Stacking leaves open which of the tied rows gets which computed expiry.
+    """
+    start(spark)
+    feeds = [read_purchases(spark, f"{data_dir}/{t}.parquet") for t in ("purchases", "purchase_deliveries")]
+    rows = feeds[0].unionByName(feeds[1]).select(*EXPIRY_COLUMNS)
+    given = F.col("expire_time_after_purchase")
+    return (
+        stack_expiry(rows.withColumn("given", given), ties=["given"])
+        .where(F.col("created_at").isNotNull())
+        .groupBy("user_id", "product_id", "transaction_id", "created_at")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_distinct(F.struct("given")).alias("n_given"),
+            F.min("given").alias("least_given"),
+            F.max("given").alias("greatest_given"),
+            F.min(given).alias("first_expiry"),
+            F.max(given).alias("last_expiry"),
+        )
+        .where("n_given > 1")
+    )
+
+
 def purchase_branch_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each purchase labelled first, stacked or restart, with its expiry."""
     start(spark)
@@ -423,6 +456,16 @@ SELECT user_id, product_id, transaction_id, created_at,
        {expiry_ts('_e')} AS expire_time_after_purchase
 FROM stacked"""
 
+EXPIRY_STACKING_TIES_REPORT_SQL = f"""WITH RECURSIVE {stacking_cte(
+    "SELECT * FROM purchases UNION ALL SELECT * EXCLUDE (delivery_id) FROM purchase_deliveries",
+    ["user_id", "product_id"])}
+SELECT user_id, product_id, transaction_id, created_at, count(*) AS n_rows,
+       count(DISTINCT coalesce(epoch_us(expire_time_after_purchase), -1)) AS n_given,
+       min(expire_time_after_purchase) AS least_given, max(expire_time_after_purchase) AS greatest_given,
+       {expiry_ts('min(_e)')} AS first_expiry, {expiry_ts('max(_e)')} AS last_expiry
+FROM stacked WHERE created_at IS NOT NULL
+GROUP BY ALL HAVING n_given > 1"""
+
 PURCHASE_BRANCH_LABELS_SQL = f"""WITH RECURSIVE {_PURCHASE_STACK}
 SELECT user_id, product_id, transaction_id, created_at,
        {expiry_ts('_e')} AS expire_time_after_purchase, {branch_sql()} AS branch

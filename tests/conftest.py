@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 TABLES = [
     "purchases",
+    "purchase_deliveries",
     "payment_transactions",
     "purchase_cases",
     "suites",

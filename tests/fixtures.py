@@ -1,8 +1,7 @@
-"""Test inputs built in the tests. All users, products, ids and times here are
-made up for the tests.
+"""Test inputs built in the tests.
 
-The two named cases are the worked examples of the stacking rule: continuous
-stacking, and a lapse followed by a restart whose last expectation is one day
+The two named cases follow a published worked example of the stacking rule, with its
+times and expected values: continuous stacking, and a lapse followed by a restart whose last expectation is one day
 late (so that case must fail on that row).
 """
 

@@ -198,3 +198,21 @@ def test_many_ranges_scan_the_stored_rows_a_few_times(spark):
     assert plan.count("FileScan parquet") <= 4
     assert plan.count("Exchange hashpartitioning") <= 6
     assert "Exchange SinglePartition" not in plan.split("BroadcastExchange")[0]  # rows never meet in one task
+
+
+def test_copies_and_ties(spark, sf001):
+    from assayer.plans.purchases import (
+        EXPIRY_STACKING_TIES_REPORT_SQL,
+        expiry_stacking_ties_report,
+        stacking_copy_groups,
+    )
+    from tests.conftest import as_bag, duck_rows
+
+    found = stacking_copy_groups(spark, sf001)
+    assert found.count() == spark.read.parquet(f"{sf001}/purchase_replays.parquet").count()
+    groups = found.where("created_at IS NOT NULL").groupBy("user_id", "product_id", "transaction_id", "created_at")
+    spans = groups.agg(F.count("*").alias("n"), F.count_distinct("expiry_ms").alias("d"), (F.max("expiry_ms") - F.min("expiry_ms")).alias("s"))
+    assert spans.where("n <> d OR s <> (n - 1) * 2592000000").isEmpty()
+    assert found.where("(created_at IS NULL) <> (expiry_ms IS NULL)").isEmpty()
+    ties = spark_rows(expiry_stacking_ties_report(spark, sf001))
+    assert ties and as_bag(ties) == as_bag(duck_rows(sf001, EXPIRY_STACKING_TIES_REPORT_SQL))
