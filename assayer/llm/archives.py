@@ -21,8 +21,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayer.llm.texts import open_shared, slices, small_batches, store
-from assayer.session import job_dir
+from assayer.llm.texts import open_shared, slices, small_batches
+from assayer.session import job_dir, stored
 
 DATA_MEMBER = "archive/data.warc.gz"
 INDEX_MEMBER = "indexes/index.jsonl"
@@ -143,7 +143,7 @@ def write_archives(pages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array([path])], names=["path"])
 
     rows = with_revisits(pages).select("page_id", "url", "html", "payload_digest", "refers_to")
-    return store(rows.mapInArrow(write, "path string"), "packages")
+    return stored(rows.mapInArrow(write, "path string"), "packages")
 
 
 def read_archives(packages: DataFrame) -> DataFrame:

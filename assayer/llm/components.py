@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assayer.llm.texts import store
+from assayer.session import stored
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -15,7 +15,7 @@ def components(links: DataFrame) -> DataFrame:
     neighbours, then the smaller ones. Nothing but a count and a checksum reaches the
     driver, and the number of rounds grows with the logarithm of the graph's size.
     """
-    edges = store(_ordered(links.select("a", "b")), "links")
+    edges = stored(_ordered(links.select("a", "b")), "links")
     before = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -26,7 +26,7 @@ def components(links: DataFrame) -> DataFrame:
         ).distinct()
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        edges = store(_ordered(small.unionByName(least.select("a", F.col("m").alias("b")))), "links")
+        edges = stored(_ordered(small.unionByName(least.select("a", F.col("m").alias("b")))), "links")
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
             break

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from assayer.llm.texts import documents, store, with_results
+from assayer.llm.texts import documents, with_results
+from assayer.session import stored
 
 WINDOW_WORDS = 13
 #: Benchmark text sent to the tasks at once; a larger benchmark is scanned for in blocks.
@@ -158,7 +159,7 @@ def find_benchmark(
         earlier = ["hits", "items"] if block else []
         found = with_results(found, [text_col, *earlier], carried, fields, make)
         if not last:
-            found = store(found, "hits")
+            found = stored(found, "hits")
     n_hit = F.aggregate("hits", F.lit(0).cast("long"), lambda n, h: n + h["end"] - h["start"])
     return found.withColumn("n_hit", n_hit).withColumn(
         "contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") * CONTAMINATED_ONE_IN >= F.col("n_words"))

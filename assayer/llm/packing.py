@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from assayer.llm.texts import documents, slices, small_batches, store
+from assayer.llm.texts import documents, slices, small_batches
+from assayer.session import stored
 
 CAPACITY = 2048
 END_ID = 0
@@ -234,7 +235,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
             seen += np.bincount(length, minlength=capacity + 1)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(nth)], names=[*schema.names])
 
-    numbered = store(
+    numbered = stored(
         pieces.select(*names, F.spark_partition_id().alias("part")).mapInArrow(number, schema), "pieces"
     )
     sizes = numbered.groupBy("part", "length").agg(F.count("*").alias("n"))

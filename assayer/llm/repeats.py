@@ -11,7 +11,6 @@ time, in order of position, to tell the first occurrence from later ones.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayer.llm.texts import documents, read_part, slices, small_batches, store, store_by_part
+from assayer.llm.texts import documents, read_part, slices, small_batches, store_by_part
+from assayer.session import stored
 
 LENGTH = 100
 #: Bytes of the short strings whose hashes name longer ones.
@@ -115,7 +115,7 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     are taken in their stored order, and rows without an id come first.
     """
     small_batches(docs.sparkSession)
-    rows = store(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col), F.col(text_col)), "texts")
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col), F.col(text_col)), "texts")
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -18,7 +18,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from assayer.llm.texts import documents, read_part, remainder, slices, small_batches, store, store_by_part
+from assayer.llm.texts import documents, read_part, remainder, slices, small_batches, store_by_part
+from assayer.session import stored
 
 ORDER = 5
 #: Contexts and n-grams rarer than this share of the training bytes are left to shorter
@@ -134,7 +135,7 @@ def fit_automaton(texts: DataFrame, text_col: str = "text", least_share: float =
         yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(times)], names=["code", "times"])
 
     counted = texts.select(text_col).mapInArrow(count, "code long, times long")
-    counted = store(counted.groupBy("code").agg(F.sum("times").alias("times")), "grams")
+    counted = stored(counted.groupBy("code").agg(F.sum("times").alias("times")), "grams")
     total = counted.agg(F.sum("times")).first()[0] or 0
     sizes = F.explode(F.array(*[F.struct(F.lit(n).alias("n"), F.expr(f"code & {(1 << 8 * n) - 1}L").alias("code")) for n in range(1, ORDER + 1)]))
     grams = counted.select(sizes.alias("g"), "times").groupBy("g.n", "g.code").agg(F.sum("times").alias("times"))
@@ -158,7 +159,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     as lower case. A NULL text is treated as empty, and so is nothing but an end.
     """
     small_batches(docs.sparkSession)
-    rows = store(
+    rows = stored(
         docs.select(
             F.monotonically_increasing_id().alias("row"), F.col(id_col), F.col(text_col).alias("text"),
             F.coalesce(training, F.lit(False)).alias("training"),

@@ -16,7 +16,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from assayer.llm.texts import documents, store
+from assayer.llm.texts import documents
+from assayer.session import stored
 
 _KEY = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
 #: Kind, pattern and least length of the secret itself, in the order in which kinds are listed.
@@ -192,7 +193,7 @@ def find_secrets(docs: DataFrame, keep: list[str], text_col: str = "text") -> Da
         df = df.withColumn(kind, F.filter(kind, _on_match(long_enough(kind))))
     df = with_matches(df, "whole_text", TOKEN, "random").drop("whole_text")
     df = df.withColumn("evidence", evidence(F.transform("random", lambda m: m["match"])))
-    df = store(df, "secrets")
+    df = stored(df, "secrets")
     least = ordinary_from(df, "evidence")
     df = df.withColumn("random", F.filter("random", lambda m, i: F.get("evidence", i)["weight"] < least))
     bare = [F.transform(k, lambda m: F.struct(m["start"], m["end"])).alias(k) for k in (*KINDS, "random")]

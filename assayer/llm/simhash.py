@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from assayer.llm.components import components
-from assayer.llm.texts import documents, store, with_results
+from assayer.llm.texts import documents, with_results
+from assayer.session import stored
 
 BITS = 64
 SHINGLE_WORDS = 3
@@ -225,8 +226,8 @@ def near_duplicates(
     fingerprint 0 and are linked like any other. A repeated id keeps each of its rows;
     a NULL id is never a component's id unless the whole component has none.
     """
-    marked = store(fingerprints(docs, [id_col], text_col, words), "fingerprints")
-    codes = store(marked.groupBy("fingerprint").agg(F.min(id_col).alias("least")), "codes")
+    marked = stored(fingerprints(docs, [id_col], text_col, words), "fingerprints")
+    codes = stored(marked.groupBy("fingerprint").agg(F.min(id_col).alias("least")), "codes")
     roots = components(near_fingerprints(codes.select("fingerprint"), max_bits))
     grouped = codes.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
         "root", F.coalesce("root", "fingerprint")

@@ -1,4 +1,4 @@
-"""Run a function over whole texts in bounded Arrow batches, and store intermediate tables."""
+"""Run a function over whole texts in bounded Arrow batches, and store tables by part."""
 
 from __future__ import annotations
 
@@ -24,17 +24,6 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(posixpath.join(data_dir, "documents.parquet"))
 
 
-def store(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once into a new folder of the shared checkpoint folder and read it back.
-
-    Later steps then read finished files: they do not repeat the work, agree on its
-    result, and survive the loss of an executor.
-    """
-    path = job_dir(df.sparkSession, "llm", f"{name}-{uuid.uuid4().hex}")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def remainder(key: str, divisor: int) -> Column:
     """CRC-32 of the key's decimal text, modulo ``divisor``: a stable split into folds."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % divisor
