@@ -17,7 +17,8 @@ from assayer.llm.language import fit_languages, identify_languages
 from assayer.llm.packing import TOKENIZER_FILE, pack, tokenized_pieces
 from assayer.llm.secrets import redact_secrets
 from assayer.llm.simhash import near_duplicates
-from assayer.llm.texts import documents, store
+from assayer.llm.texts import documents
+from assayer.session import stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -64,5 +65,5 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the documents; each one's result is stored and read again."""
     docs = documents(spark, data_dir)
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, data_dir), name.replace(" ", "-"))
+        docs = stored(stage(spark, docs, data_dir), name.replace(" ", "-"))
     return docs
