@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
@@ -32,6 +33,8 @@ TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: The special token that follows the listed ones.
 END_OF_TEXT = "<|endoftext|>"
+#: Runs of white space too long for the tokenizer's own pattern search.
+_LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{10000,}")
 
 PIECE_FIELDS = [
     T.StructField("piece", T.IntegerType()),
@@ -50,6 +53,19 @@ def load_tokenizer(path: str) -> tiktoken.Encoding:
     )
 
 
+def token_ids(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    """Ids of ``text``. A very long run of white space is encoded as the one word that it is,
+    but for its last character, which belongs to what follows."""
+    found, at = [], 0
+    for run in _LONG_SPACE.finditer(text):
+        last = run.end() == len(text) or text.startswith(END_OF_TEXT, run.end())
+        end = run.end() if last else run.end() - 1
+        found.append(encoding.encode_to_numpy(text[at : run.start()], allowed_special="all"))
+        found.append(np.array(encoding._encode_single_piece(text[run.start() : end]), np.uint32))
+        at = end
+    return np.concatenate([*found, encoding.encode_to_numpy(text[at:], allowed_special="all")])
+
+
 def tokenized_pieces(
     docs: DataFrame, tokenizer: str, keep: list[str], text_col: str = "text", capacity: int = CAPACITY
 ) -> DataFrame:
@@ -70,7 +86,7 @@ def tokenized_pieces(
             for part in slices(batch, 1 << 20):
                 rows, piece, start, length, ids = [], [], [], [], []
                 for row, text in enumerate(part.column(len(keep)).to_pylist()):
-                    found = encoding.encode_to_numpy(text or "", allowed_special="all").astype("<u4").tobytes() + end
+                    found = token_ids(encoding, text or "").astype("<u4").tobytes() + end
                     n = len(found) // 4
                     cuts = [0, *range((n - 1) % capacity + 1, n + 1, capacity)]
                     for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
