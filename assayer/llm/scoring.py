@@ -1,9 +1,11 @@
 """Score texts with language models learned from the same corpus.
 
-The n-gram model is a weighted automaton over bytes. Its states are the contexts that are
-frequent enough; a byte not seen after a context fails over to the next shorter context at
-the price of a backoff weight. A text is read once from left to right, which carries the
-state along and adds up log-probabilities. A word model with add-one counts comes with it.
+The model is a weighted automaton. Its top state has an arc for every word of the training
+texts, so it grows with them. A word without an arc fails over, at the price of a backoff
+weight, to states that spell it byte by byte: contexts that are frequent enough, each of
+which fails over to the next shorter one. A text is read once from left to right, which
+carries the state along and adds up log-probabilities. A word model with add-one counts
+comes with it.
 """
 
 from __future__ import annotations
@@ -37,6 +39,11 @@ def lowered(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "replace").lower()
 
 
+def spaced(words: list[bytes]) -> bytes:
+    """The words with one space after each, as the automaton spells them."""
+    return b" ".join([*words, b""])
+
+
 def word_keys(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)).view(np.int64)
 
@@ -92,15 +99,12 @@ class BackoffAutomaton:
                 chance[state][byte] = seen
         self.log = np.log10(chance).astype(np.float32)
 
-    def score(self, texts: list[bytes]) -> np.ndarray:
-        """Log10 probability of each text with its end.
+    def _score_bytes(self, data: np.ndarray) -> np.ndarray:
+        """Log10 probability of each byte after those before it.
 
         The bytes are read in lanes side by side. A lane first reads the bytes just before
         it, after which its state is the one that a reader from the start would have.
         """
-        data, predicted = stream_of(texts)
-        if not len(data):
-            return np.zeros(0)
         steps = -(-len(data) // _LANES)
         padded = np.concatenate([np.full(ORDER - 1, EDGE, np.uint8), data, np.zeros(steps * _LANES - len(data), np.uint8)])
         begin = np.arange(_LANES) * steps
@@ -110,9 +114,26 @@ class BackoffAutomaton:
             if step >= 0:
                 logs[step] = self.log[state, byte]
             state = self.next[state, byte]
-        each = np.where(predicted, logs.T.ravel()[: len(data)], 0).astype(np.float64)
+        return logs.T.ravel()[: len(data)].astype(np.float64)
+
+    def score(self, texts: list[bytes]) -> np.ndarray:
+        """Log10 probability of each text with its end."""
+        data, predicted = stream_of(texts)
+        if not len(data):
+            return np.zeros(0)
+        each = np.where(predicted, self._score_bytes(data), 0)
         return np.add.reduceat(each, np.cumsum([0, *(len(t) + ORDER for t in texts[:-1])]))
 
+    def spell(self, texts: list[list[bytes]]) -> np.ndarray:
+        """Log10 probability of each word of all ``texts`` with the space after it."""
+        sizes = np.fromiter((len(w) + 1 for t in texts for w in t), np.int64)
+        if not len(sizes):
+            return np.zeros(0)
+        each = self._score_bytes(stream_of([spaced(t) for t in texts])[0])
+        marks = ORDER * np.repeat(np.arange(len(texts)), [len(t) for t in texts]) + ORDER - 1
+        ends = np.cumsum(sizes) + marks
+        return np.add.reduceat(each, np.column_stack([ends - sizes, ends]).ravel())[::2]
+
 
 def fit_automaton(texts: DataFrame, text_col: str = "text", least_share: float = LEAST_SHARE) -> BackoffAutomaton:
     """Count all byte n-grams of all texts and build the automaton of the frequent ones."""
@@ -121,7 +142,7 @@ def fit_automaton(texts: DataFrame, text_col: str = "text", least_share: float =
         codes, times = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for batch in batches:
             for piece in slices(batch):
-                data, predicted = stream_of([lowered(t) for t in piece.column(0).to_pylist()])
+                data, predicted = stream_of([spaced(lowered(t).split()) for t in piece.column(0).to_pylist()])
                 code = np.zeros(max(len(data) - ORDER + 1, 0), np.uint64)
                 for i in range(ORDER):
                     code = code << np.uint64(8) | data[i : i + len(code)]
@@ -155,7 +176,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
 
     Returns ``id_col``, ``n_tokens`` (words and one end), ``n_known`` (of those, seen in
     training), ``train_tokens``, ``base_score`` (word model with add-one counts) and
-    ``score`` (n-gram automaton), both as log10 of the text's probability. Letters A-Z count
+    ``score`` (backoff automaton), both as log10 of the text's probability. Letters A-Z count
     as lower case. A NULL text is treated as empty, and so is nothing but an end.
     """
     small_batches(docs.sparkSession)
@@ -205,6 +226,8 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     distinct = ((seen and seen.distinct) or 0) + (ends > 0)
     floor = np.log10(tokens + distinct + 1.0)
     end_score = float(np.log10(ends + 1.0) - floor)
+    # known words give up a part of their counts, which the failure arc hands to unknown ones
+    fail = float(np.log10(DISCOUNT * distinct / tokens)) if tokens else 0.0
     automaton = docs.sparkSession.sparkContext.broadcast(fit_automaton(rows.where("training").select("text")))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,7 +237,9 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
                 texts = [lowered(t) for t in piece.column(2).to_pylist()]
                 split = [t.split() for t in texts]
                 parts = piece.column(0).to_numpy() >> _PART_SHIFT
-                base, known = [], []
+                spelled = np.split(automaton.value.spell(split), np.cumsum([len(t) for t in split])[:-1])
+                end = np.log10((ends - DISCOUNT) / tokens) if ends else float(automaton.value.log[0, EDGE])
+                base, known, scores = [], [], []
                 for own in np.unique(parts):
                     if own != part:
                         table, part = read_part(counts_at, int(own), ["word", "total"]), own
@@ -223,10 +248,15 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
                     mine = [split[i] for i in np.flatnonzero(parts == own)]
                     words = list(set().union(*mine))
                     times = totals[np.searchsorted(keys, word_keys(words))] if words else totals[:0]
-                    log = dict(zip(words, (np.log10(times + 1.0) - floor).tolist()))
-                    old = dict(zip(words, (times > 0).tolist()))
-                    base += [sum(map(log.__getitem__, w), end_score) for w in mine]
-                    known += [sum(map(old.__getitem__, w), int(ends > 0)) for w in mine]
+                    number = {w: i for i, w in enumerate(words)}
+                    add_one = np.log10(times + 1.0) - floor
+                    arcs = np.log10(np.maximum(times - DISCOUNT, DISCOUNT) / max(tokens, 1))
+                    for i in np.flatnonzero(parts == own):
+                        at = np.fromiter(map(number.__getitem__, split[i]), np.int64, len(split[i]))
+                        seen = times[at] > 0
+                        base.append(float(add_one[at].sum()) + end_score)
+                        known.append(int(seen.sum()) + (ends > 0))
+                        scores.append(float(np.where(seen, arcs[at], fail + spelled[i]).sum() + end))
                 yield pa.RecordBatch.from_arrays(
                     [
                         piece.column(1),
@@ -234,7 +264,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
                         pa.array(known, pa.int64()),
                         pa.array(list(repeat(tokens, len(texts))), pa.int64()),
                         pa.array(base, pa.float64()),
-                        pa.array(automaton.value.score(texts), pa.float64()),
+                        pa.array(scores, pa.float64()),
                     ],
                     names=[id_col, "n_tokens", "n_known", "train_tokens", "base_score", "score"],
                 )
