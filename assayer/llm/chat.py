@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,8 +29,12 @@ _ESCAPES = {"<": "\\l", "[": "\\b", "\\": "\\\\"}
 _UNESCAPES = {v: k for k, v in _ESCAPES.items()}
 
 
+@lru_cache(maxsize=4 * PREFIX_TURNS)
 def escape(text: str) -> str:
-    """``text`` without anything that a template could mean as a control string."""
+    """``text`` without anything that a template could mean as a control string.
+
+    Successive prefixes repeat the same few texts, so the latest results are kept.
+    """
     return _CONTROL.sub(lambda m: _ESCAPES[m[0]], text)
 
 
