@@ -202,11 +202,8 @@ def expiry_array(arr: Column, days: int = 30, stack_days: int | None = None) ->
 # SQL body of the named function: purchase records in, the same records with the
 # stacked expiry out (the array form of ``expiry_array`` for SQL callers).
 EXPIRY_FUNCTION_SQL = """
-CREATE OR REPLACE TEMPORARY FUNCTION {name}(
-  purchases ARRAY<STRUCT<user_id: BIGINT, product: BIGINT,
-    expire_time_after_purchase: TIMESTAMP, transaction_id: BIGINT, created_at: TIMESTAMP>>)
-RETURNS ARRAY<STRUCT<user_id: BIGINT, product: BIGINT,
-    expire_time_after_purchase: TIMESTAMP, transaction_id: BIGINT, created_at: TIMESTAMP>>
+CREATE OR REPLACE {kind} {name}(purchases ARRAY<STRUCT<{record}>>)
+RETURNS ARRAY<STRUCT<{record}>>
 RETURN zip_with(
   purchases,
   aggregate(
@@ -225,20 +222,44 @@ RETURN zip_with(
                THEN unix_millis(y.created_at) + {period}L
              ELSE acc.e + {period}L END)))
   ).out,
-  (x, e) -> named_struct(
-    'user_id', x.user_id,
-    'product', x.product,
-    'expire_time_after_purchase', timestamp_millis(e),
-    'transaction_id', x.transaction_id,
-    'created_at', x.created_at))
+  (x, e) -> named_struct({fields}))
 """
 
+#: Fields of a purchase record and their SQL types.
+RECORD_FIELDS = {
+    "user_id": "BIGINT",
+    "product": "BIGINT",
+    "expire_time_after_purchase": "TIMESTAMP",
+    "transaction_id": "BIGINT",
+    "created_at": "TIMESTAMP",
+}
 FUNCTION_NAME = "stack_purchase_expiry"
 
 
-def register_expiry_function(spark: SparkSession, name: str = FUNCTION_NAME, days: int = 30) -> str:
-    """Register the array transform as a SQL function ``name(purchases)``; return the name."""
-    spark.sql(EXPIRY_FUNCTION_SQL.format(name=name, period=period_ms(days)))
+def register_expiry_function(
+    spark: SparkSession,
+    name: str = FUNCTION_NAME,
+    days: int = 30,
+    further: dict[str, str] | None = None,
+    lasting: bool = False,
+) -> str:
+    """Register the array transform as a SQL function ``name(purchases)``; return the name.
+
+    ``further`` names more fields of the records, with their SQL types, which pass through.
+    A ``lasting`` function is stored in the catalog, for as long as the catalog keeps it, and
+    replaces an earlier version; otherwise it ends with the session.
+    """
+    fields = RECORD_FIELDS | (further or {})
+    values = {f: f"x.`{f}`" for f in fields} | {"expire_time_after_purchase": "timestamp_millis(e)"}
+    spark.sql(
+        EXPIRY_FUNCTION_SQL.format(
+            kind="FUNCTION" if lasting else "TEMPORARY FUNCTION",
+            name=name,
+            period=period_ms(days),
+            record=", ".join(f"`{f}`: {kind}" for f, kind in fields.items()),
+            fields=", ".join(f"'{f}', {value}" for f, value in values.items()),
+        )
+    )
     return name
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from assayer.operators import cases as case_ops
 from assayer.operators.checks import time_descents
 from assayer.operators.report import flat_json
+from assayer.operators.stacking import register_expiry_function
 from assayer.plans.common import (
     branch_sql,
     expiry_ts,
@@ -45,6 +46,25 @@ def case_tests_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return flat_json(flat_report(spark, data_dir))
 
 
+def case_expiry_function(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the rule as a lasting SQL function over purchase records that also hold the
+    expected expiry, and call it for the records of every case, user and product."""
+    start(spark)
+    name = register_expiry_function(spark, "stack_case_expiry", further={"expected": "TIMESTAMP"}, lasting=True)
+    record = F.struct(
+        "user_id", F.col("product_id").alias("product"), "expire_time_after_purchase",
+        "transaction_id", "created_at", "expected",
+    )
+    placed = F.struct("created_at", "transaction_id", "expected", record.alias("record"))
+    cases = read_cases(spark, data_dir).groupBy("test_id", "user_id", "product_id")
+    arrays = cases.agg(F.sort_array(F.collect_list(placed)).alias("placed"))
+    done = arrays.select(
+        "test_id", "user_id", "product_id", F.expr(f"{name}(transform(placed, p -> p.record))").alias("processed")
+    )
+    differs = F.exists("processed", lambda p: p["expire_time_after_purchase"] != p["expected"])
+    return done.withColumn("isFailed", F.coalesce(differs, F.lit(False)))
+
+
 def compare_expected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preset expiry against expected expiry, without running the rule."""
     start(spark)

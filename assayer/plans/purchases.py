@@ -119,7 +119,7 @@ def expiry_stacking_ties_report(spark: SparkSession, data_dir: str) -> DataFrame
 def purchase_branch_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each purchase labelled first, stacked or restart, with its expiry."""
     start(spark)
-    s = stacked_purchases(read_purchases(spark, data_dir), branch="branch")
+    s = stacked_purchases(read_purchases(spark, data_dir).select(*EXPIRY_COLUMNS), branch="branch")
     return s.select(*EXPIRY_COLUMNS, "branch")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from assayer.functions.labels import guard_label
 from assayer.operators import checks
 from assayer.operators.cases import run_cases, summarize_cases
-from assayer.operators.health import error_message, require_rows, run_isolated
+from assayer.operators.health import ISOLATED_SCHEMA, error_message, require_rows, run_isolated
 from assayer.operators.report import (
     chain_reports,
     failed_digest,
@@ -206,33 +206,34 @@ def isolated_suite_run(spark: SparkSession, data_dir: str) -> DataFrame:
     costs one job rather than one per case.
     """
     start(spark)
-    purchases = read_purchases(spark, data_dir)
-    tables = {
-        "purchases": purchases,
-        "payment_transactions": read_payments(spark, data_dir),
-        "purchase_cases": read_cases(spark, data_dir),
-        "suites": read_suites(spark, data_dir),
+    readers = {
+        "purchases": read_purchases,
+        "payment_transactions": read_payments,
+        "purchase_cases": read_cases,
+        "suites": read_suites,
     }
-    cases = tables["purchase_cases"]
-    case_rows = _isolated_cases(spark, cases, output_dir(spark, "isolated_cases", data_dir))
 
-    def verdict(df: DataFrame):
-        return lambda: bool(df.first()["isFailed"])
+    def verdict(check, *columns: str):
+        return lambda: bool(check(read_purchases(spark, data_dir), *columns).first()["isFailed"])
 
-    def guard(df: DataFrame):
-        return lambda: require_rows(df).count() == 0
+    def guard(read):
+        return lambda: require_rows(read(spark, data_dir)).count() == 0
 
     items = [
-        (checks.PARITY_LABEL, verdict(checks.distinct_parity(purchases, "transaction_id", "created_at"))),
-        (checks.ORDER_LABEL, verdict(checks.order_agreement(purchases, "created_at", "transaction_id"))),
-    ] + [(guard_label(name), guard(df)) for name, df in tables.items()]
+        (checks.PARITY_LABEL, verdict(checks.distinct_parity, "transaction_id", "created_at")),
+        (checks.ORDER_LABEL, verdict(checks.order_agreement, "created_at", "transaction_id")),
+    ] + [(guard_label(name), guard(read)) for name, read in readers.items()]
+    path = output_dir(spark, "isolated_cases", data_dir)
+    try:
+        case_rows = _isolated_cases(spark, read_cases(spark, data_dir), path)
+    except Exception as exc:  # without their table no case has a name, so one row stands for all
+        case_rows = spark.createDataFrame([("UDF", True, error_message(exc))], ISOLATED_SCHEMA)
     return case_rows.unionByName(run_isolated(spark, items))
 
 
 def _isolated_cases(spark: SparkSession, cases: DataFrame, path: str) -> DataFrame:
     """Case verdicts, evaluated together; on failure, split by bits of a hash of
-    the case name until each failing case stands alone. Only the name of an
-    isolated failing case ever reaches the driver."""
+    the case name until each failing case stands alone. Names stay on Spark."""
 
     def attempt(subset: DataFrame, part: str) -> DataFrame:
         summary = summarize_cases(run_cases(subset)).select(
@@ -242,7 +243,6 @@ def _isolated_cases(spark: SparkSession, cases: DataFrame, path: str) -> DataFra
         return spark.read.parquet(f"{path}/{part}")
 
     parts: list[DataFrame] = []
-    errors: list[tuple] = []
     name_hash = F.xxhash64("test_id")
 
     def split(cond, label: str, depth: int) -> None:
@@ -251,23 +251,18 @@ def _isolated_cases(spark: SparkSession, cases: DataFrame, path: str) -> DataFra
             parts.append(attempt(subset, label))
             return
         except Exception as exc:  # narrowed further, or recorded as the case's error
-            names = [r["test_id"] for r in subset.select("test_id").distinct().limit(2).collect()]
-            if len(names) <= 1 or depth >= 64:
-                errors.extend(("UDF " + n, True, error_message(exc)) for n in names)
+            names = subset.select("test_id").distinct()
+            if depth >= 64 or names.limit(2).count() <= 1:
+                label_of = F.concat(F.lit("UDF "), "test_id").alias("test_id")
+                message = F.lit(error_message(exc)).alias("error")
+                parts.append(names.select(label_of, F.lit(True).alias("isFailed"), message))
                 return
             bit = F.shiftright(name_hash, depth).bitwiseAND(F.lit(1))
             split(cond & (bit == 0), label + "0", depth + 1)
             split(cond & (bit == 1), label + "1", depth + 1)
 
     split(F.lit(True), "p", 0)
-    schema = T.StructType(
-        [
-            T.StructField("test_id", T.StringType()),
-            T.StructField("isFailed", T.BooleanType()),
-            T.StructField("error", T.StringType()),
-        ]
-    )
-    out = spark.createDataFrame(errors, schema)
+    out = spark.createDataFrame([], ISOLATED_SCHEMA)
     for p in parts:
         out = out.unionByName(p)
     return out

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import os
+import tempfile
 
 from pyspark.sql import functions as F
 
@@ -95,3 +97,30 @@ def test_suite_report_uses_listed_cases(spark, sf001):
         row = report["UDF " + r.test_id]
         assert row.isFailed is (r.isFailed if r.found else True)
         assert len(row.info) == r.n_rows
+
+
+def test_case_function_keeps_expected_expiries(spark, data_root):
+    from assayer.plans.cases import case_expiry_function, case_tests_flat
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    found = case_expiry_function(spark, data_dir)
+    names = ["test_id", "transaction_id", "created_at", "expire_time_after_purchase", "expected"]
+    rows = found.selectExpr("test_id", "inline(processed)").select(*names)
+    flat = case_tests_flat(spark, data_dir).select(*names)
+    assert rows.count() == flat.count() and rows.exceptAll(flat).count() == 0
+    # callable by name from another session of the same catalog
+    other = spark.newSession()
+    assert other.sql("SELECT size(stack_case_expiry(array()))").first()[0] == 0
+
+
+def test_a_missing_table_fails_only_its_own_items(spark, data_root):
+    from assayer.plans.suites import isolated_suite_run
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ("purchases", "purchase_cases", "suites"):
+        os.symlink(os.path.join(data_root, "sf0.001", f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
+    found = isolated_suite_run(spark, folder).collect()
+    assert [r.test_id for r in found if r.error] == ["Row count of payment_transactions is above 0: "]
+    os.remove(os.path.join(folder, "purchase_cases.parquet"))
+    found = isolated_suite_run(spark, folder).collect()
+    assert len(found) == 7 and sum(r.error is not None for r in found) == 3
