@@ -4,7 +4,7 @@ State per (user, product) holds that key's purchases (time, id, load), kept in
 the streaming checkpoint. Each micro-batch merges the new rows into the state,
 recomputes the key's whole sequence (a late purchase changes the expiries after
 it) and emits the key's rows; the sink replaces those keys' rows in the
-key-bucketed expiry table. The per-key recomputation is the closed form of the
+expiry table, as one version for each batch. The per-key recomputation is the closed form of the
 rule (a running maximum) over numpy arrays.
 """
 
@@ -22,10 +22,10 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from assayer.functions.timestamps import period_ms
 from assayer.plans.common import output_dir, start
-from assayer.streaming.keyed_table import replace_keys
+from assayer.streaming.incremental import EXPIRY_COLUMNS, EXPIRY_TABLE, KEYS
+from assayer.streaming.keyed_table import read_keyed, replace_keys
 from assayer.streaming.source import purchase_stream, run_available, stream_glob
 
-KEYS = ["user_id", "product_id"]
 OUTPUT = T.StructType(
     [
         T.StructField("user_id", T.LongType()),
@@ -43,7 +43,6 @@ STATE = T.StructType(
         T.StructField("load_id", T.ArrayType(T.LongType())),
     ]
 )
-EXPIRY_COLUMNS = ["user_id", "product_id", "transaction_id", "created_at", "expire_time_after_purchase"]
 
 
 def sequence_expiries(created_us: pd.Series, transaction_id: pd.Series, days: int = 30) -> pd.Series:
@@ -112,7 +111,7 @@ def _sink(spark: SparkSession, table_dir: str):
         ).checkpoint(eager=True)
         if rows.isEmpty():
             return
-        replace_keys(spark, rows, table_dir, KEYS)
+        replace_keys(spark, rows, table_dir, KEYS, EXPIRY_TABLE, batch_id)
 
     return write
 
@@ -124,11 +123,11 @@ def run_expiry_stream(spark: SparkSession, source: str, base: str) -> DataFrame:
         "update"
     ).foreachBatch(_sink(spark, table_dir))
     run_available(writer, posixpath.join(base, "checkpoint"))
-    return spark.read.parquet(table_dir).select(*EXPIRY_COLUMNS)
+    return read_keyed(spark, table_dir, KEYS, EXPIRY_TABLE).select(*EXPIRY_COLUMNS)
 
 
 def expiry_stacking_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stacked expiries maintained from the purchase stream; returns the expiry table."""
     start(spark)
-    base = output_dir(spark, "expiry_stream", data_dir)
+    base = output_dir(spark, "expiry_streamed", data_dir)
     return run_expiry_stream(spark, stream_glob(data_dir), base)

@@ -2,53 +2,48 @@
 
 Loads (rows sharing ``load_id``) are merged in increasing ``load_id``. A merge
 recomputes only the user/product groups the load touches, from their stored
-rows plus the load's rows, and replaces those groups in the key-bucketed table.
+rows plus the load's rows, and stores those groups as a new version of the table.
 Merged load ids are logged after the table write; a rerun skips logged loads,
-and a merge interrupted before logging is simply redone (the load's rows
-replace, rather than add to, any of its rows already stored).
+and a merge interrupted before logging is redone under the same version number.
 """
 
 from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from assayer.operators.stacking import stack_expiry
 from assayer.plans.common import output_dir, start
 from assayer.sources import read_purchases
-from assayer.streaming.keyed_table import read_keyed, replace_keys
+from assayer.sources.schemas import PURCHASES_SCHEMA
+from assayer.streaming.keyed_table import read_keyed, replace_keys, same_keys
 
 KEYS = ["user_id", "product_id"]
-TABLE_COLUMNS = ["user_id", "product_id", "transaction_id", "created_at", "load_id"]
 EXPIRY_COLUMNS = ["user_id", "product_id", "transaction_id", "created_at", "expire_time_after_purchase"]
+EXPIRY_TABLE = T.StructType([PURCHASES_SCHEMA[c] for c in [*EXPIRY_COLUMNS, "load_id"]])
+#: Neighbouring loads are merged together up to about so many rows; a larger load alone.
+ROWS_PER_MERGE = 100_000_000
 
 
-def merged_loads(spark: SparkSession, log_dir: str) -> DataFrame | None:
+def merged_loads(spark: SparkSession, log_dir: str) -> DataFrame:
+    """``load_id`` and table ``version`` of every load merged so far."""
     try:
         return spark.read.parquet(log_dir)
-    except AnalysisException:
-        return None
+    except AnalysisException:  # nothing merged yet
+        return spark.createDataFrame([], "load_id long, version int")
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, table_dir: str) -> None:
-    """Merge the rows of one or more loads into the table."""
-    batch = batch.select(*TABLE_COLUMNS)
-    stored = read_keyed(spark, table_dir)
-    if stored is None:
-        rows = batch
-    else:
-        touched = batch.select(*KEYS).distinct()
-        loads = batch.select("load_id").distinct()
-        previous = (
-            stored.join(touched, KEYS, "left_semi")
-            .join(loads, "load_id", "left_anti")
-            .select(*TABLE_COLUMNS)
-        )
-        rows = previous.unionByName(batch)
-    replace_keys(spark, stack_expiry(rows, keys=KEYS), table_dir, KEYS)
+def merge_batch(spark: SparkSession, batch: DataFrame, table_dir: str, version: int) -> None:
+    """Merge the rows of one or more loads into the table, as its next version."""
+    batch = batch.select(*EXPIRY_TABLE.names)
+    stored = read_keyed(spark, table_dir, KEYS, EXPIRY_TABLE, before=version)
+    rows = same_keys(stored, KEYS, batch, "left_semi").unionByName(batch)
+    rows = rows.drop("expire_time_after_purchase")
+    replace_keys(spark, stack_expiry(rows, keys=KEYS), table_dir, KEYS, EXPIRY_TABLE, version)
 
 
 def merge_loads(
@@ -56,40 +51,36 @@ def merge_loads(
     purchases: DataFrame,
     table_dir: str,
     log_dir: str,
-    n_batches: int = 4,
+    rows_per_merge: int = ROWS_PER_MERGE,
 ) -> int:
-    """Merge every load of ``purchases`` not yet logged, in ``load_id`` order, in
-    up to ``n_batches`` consecutive ranges of loads. Returns the ranges merged."""
+    """Merge every load of ``purchases`` not yet logged, in ``load_id`` order. Returns the
+    number of merges: one for a new load, and for a backlog as many as its rows need."""
     log = merged_loads(spark, log_dir)
-    pending = purchases.select("load_id").distinct()
-    if log is not None:
-        pending = pending.join(log, "load_id", "left_anti")
-    cuts = pending.approxQuantile("load_id", [i / n_batches for i in range(1, n_batches)], 0.0)
-    bounds = sorted(set(int(c) for c in cuts))
-    lows = [None] + bounds
-    highs = bounds + [None]
-    merged = 0
-    for lo, hi in zip(lows, highs):
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (F.col("load_id") > F.lit(lo))
-        if hi is not None:
-            cond = cond & (F.col("load_id") <= F.lit(hi))
-        todo = pending.where(cond)
-        batch = purchases.join(todo, "load_id", "left_semi")
-        if batch.isEmpty():
-            continue
-        merge_batch(spark, batch, table_dir)
-        todo.write.mode("append").parquet(log_dir)
-        merged += 1
-    return merged
+    newest = log.agg(F.max("version")).first()[0]
+    version = 0 if newest is None else newest + 1
+    pending = purchases.join(log, "load_id", "left_anti")
+    sizes = pending.groupBy("load_id").agg(F.count(F.lit(1)).alias("n"))
+    # one row per load is ranked here, not the purchases
+    before = F.sum("n").over(Window.orderBy("load_id")) - F.col("n")
+    merges = (
+        sizes.select("load_id", F.floor(before / rows_per_merge).alias("merge"))
+        .groupBy("merge")
+        .agg(F.min("load_id").alias("first"), F.max("load_id").alias("last"))
+        .orderBy("first")
+        .collect()
+    )
+    for number, merge in enumerate(merges, version):
+        batch = pending.where(F.col("load_id").between(merge["first"], merge["last"]))
+        merge_batch(spark, batch, table_dir, number)
+        batch.select("load_id").distinct().write.mode("overwrite").parquet(f"{log_dir}/version={number}")
+    return len(merges)
 
 
 def expiry_stacking_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all loads of the purchase table into the stored expiry table and
     return the table; rerunning merges nothing new."""
     start(spark)
-    base = output_dir(spark, "expiry_incremental", data_dir)
+    base = output_dir(spark, "expiry_merged", data_dir)
     table_dir = posixpath.join(base, "table")
     merge_loads(spark, read_purchases(spark, data_dir), table_dir, posixpath.join(base, "merged_loads"))
-    return spark.read.parquet(table_dir).select(*EXPIRY_COLUMNS)
+    return read_keyed(spark, table_dir, KEYS, EXPIRY_TABLE).select(*EXPIRY_COLUMNS)

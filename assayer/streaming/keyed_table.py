@@ -1,59 +1,69 @@
-"""A Parquet table whose rows are replaced one key group at a time.
-
-Rows are partitioned by a hash bucket of their key. Replacing a set of key
-groups rewrites only the buckets those keys fall into: the buckets' other keys
-are copied, the touched keys get their new rows. The new content is
-checkpointed before the write, which cuts its lineage from the files being
-overwritten, and buckets are replaced with dynamic partition overwrite, so a
-retried write leaves the same table.
+"""A Parquet table whose rows are replaced one key at a time.
+
+Each change adds one version: a folder with all rows of the keys that it touches. A key's
+rows are those of its latest version, so a small change writes little, however large the
+table is, and a failed one leaves the earlier versions as they were. From time to time a
+version holds the whole table; readers start from the last of these. Folders before it are
+no longer read, and left to the retention rules of the storage.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-BUCKET = "_kb"
-DEFAULT_BUCKETS = 64
+VERSION, WHOLE = "version", "whole"
+#: Versions after which the whole table is written again: a day of hourly changes.
+WHOLE_EVERY = 24
+
+
+def same_keys(df: DataFrame, keys: list[str], other: DataFrame, how: str) -> DataFrame:
+    """Join ``df`` to the distinct keys of ``other``, where NULL equals NULL."""
+    wanted = other.select(*[F.col(k).alias(f"_other_{k}") for k in keys]).distinct()
+    return df.join(wanted, _equal(keys), how)
 
 
-def key_bucket(keys: list[str], n_buckets: int = DEFAULT_BUCKETS) -> F.Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(n_buckets)).cast("int")
+def _equal(keys: list[str]) -> list[Column]:
+    return [F.col(k).eqNullSafe(F.col(f"_other_{k}")) for k in keys]
 
 
-def read_keyed(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """The stored table, or None before the first write."""
+def _from_last_whole(spark: SparkSession, table_dir: str, before: int | None) -> tuple[DataFrame | None, int]:
+    """Rows of the last whole version and of all after it, and that version's number."""
     try:
-        return spark.read.parquet(table_dir)
-    except AnalysisException:
-        return None
+        rows = spark.read.parquet(table_dir)
+    except AnalysisException:  # nothing written yet
+        return None, 0
+    if before is not None:
+        rows = rows.where(F.col(VERSION) < before)
+    whole = rows.where(F.col(WHOLE) == 1).agg(F.max(VERSION)).first()[0]
+    return (None, 0) if whole is None else (rows.where(F.col(VERSION) >= whole), whole)
+
+
+def read_keyed(
+    spark: SparkSession, table_dir: str, keys: list[str], schema: T.StructType, before: int | None = None
+) -> DataFrame:
+    """The table's current rows, or those before version ``before``; none before the first write."""
+    rows, _ = _from_last_whole(spark, table_dir, before)
+    if rows is None:
+        return spark.createDataFrame([], schema)
+    latest = rows.groupBy(*[F.col(k).alias(f"_other_{k}") for k in keys]).agg(F.max(VERSION).alias("_latest"))
+    return rows.join(latest, [*_equal(keys), F.col(VERSION) == F.col("_latest")]).select(*schema.names)
 
 
 def replace_keys(
-    spark: SparkSession,
-    new_rows: DataFrame,
-    table_dir: str,
-    keys: list[str],
-    n_buckets: int = DEFAULT_BUCKETS,
+    spark: SparkSession, new_rows: DataFrame, table_dir: str, keys: list[str], schema: T.StructType, version: int
 ) -> None:
-    """Make the stored rows of every key present in ``new_rows`` exactly ``new_rows``'s rows."""
-    new_rows = new_rows.withColumn(BUCKET, key_bucket(keys, n_buckets))
-    existing = read_keyed(spark, table_dir)
-    if existing is None:
-        # nothing is read from the target, so no lineage needs cutting
-        content = new_rows.repartition(BUCKET)
-    else:
-        touched_keys = new_rows.select(*keys).distinct()
-        touched_buckets = new_rows.select(BUCKET).distinct()
-        kept = existing.join(touched_buckets, BUCKET, "left_semi").join(
-            touched_keys, keys, "left_anti"
-        )
-        content = kept.unionByName(new_rows.select(*existing.columns))
-        content = content.repartition(BUCKET).checkpoint(eager=True)
-    (
-        content.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(table_dir)
-    )
+    """Make the stored rows of every key in ``new_rows`` exactly the rows given here.
+
+    ``new_rows`` must not be empty. Versions are applied in increasing order; writing one
+    again replaces it, so a change can be repeated after a failure.
+    """
+    rows = new_rows.select(*schema.names)
+    stored, last_whole = _from_last_whole(spark, table_dir, version)
+    whole = stored is None or version - last_whole >= WHOLE_EVERY
+    if whole and stored is not None:
+        current = read_keyed(spark, table_dir, keys, schema, version)
+        rows = rows.unionByName(same_keys(current, keys, rows, "left_anti"))
+    rows.write.mode("overwrite").parquet(f"{table_dir}/{WHOLE}={int(whole)}/{VERSION}={version}")

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from assayer.operators.health import hourly_counts
 from assayer.operators.stacking import stack_expiry
 from assayer.plans.purchases import PURCHASE_COLUMNS, load_checks
-from assayer.streaming.expiry_stream import run_expiry_stream
+from assayer.streaming import keyed_table
+from assayer.streaming.expiry_stream import expiry_stacking_stream, run_expiry_stream
 from assayer.streaming.hourly import load_hour_counts
-from assayer.streaming.incremental import merge_loads
+from assayer.streaming.incremental import EXPIRY_TABLE, KEYS, expiry_stacking_incremental, merge_batch, merge_loads
+from assayer.streaming.keyed_table import read_keyed
 from assayer.streaming.monitor import LoadMonitor
 from tests.conftest import spark_rows
 from tests.fixtures import ts
@@ -107,16 +109,49 @@ def test_expiry_stream_with_late_purchase_and_restart(spark):
     assert user1[11].isoformat().startswith("2021-02-23")  # moved by the late purchase
 
 
+def current_expiries(spark, table):
+    return expiry_bag(read_keyed(spark, table, KEYS, EXPIRY_TABLE))
+
+
 def test_incremental_merge_equals_batch_and_reruns_are_noops(spark):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     table, log = os.path.join(work, "table"), os.path.join(work, "log")
     everything = all_rows(spark)
     early = everything.where(F.col("load_id") <= 2021010101)
-    assert merge_loads(spark, early, table, log, n_batches=2) >= 1
-    merge_loads(spark, everything, table, log, n_batches=3)
-    assert expiry_bag(spark.read.parquet(table)) == expiry_bag(stack_expiry(everything))
+    assert merge_loads(spark, early, table, log, rows_per_merge=2) == 2
+    assert current_expiries(spark, table) == expiry_bag(stack_expiry(early))
+    assert merge_loads(spark, everything, table, log, rows_per_merge=100) == 1
+    assert current_expiries(spark, table) == expiry_bag(stack_expiry(everything))
     assert merge_loads(spark, everything, table, log) == 0
-    assert expiry_bag(spark.read.parquet(table)) == expiry_bag(stack_expiry(everything))
+    assert current_expiries(spark, table) == expiry_bag(stack_expiry(everything))
+
+
+def test_merge_writes_only_touched_keys_and_can_be_repeated(spark, monkeypatch):
+    monkeypatch.setattr(keyed_table, "WHOLE_EVERY", 3)
+    table = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "table")
+    # a missing user is a key of its own, whose purchases also stack over loads
+    everything = all_rows(spark).withColumn("user_id", F.when(F.col("user_id") != 2, F.col("user_id")))
+    written = []
+    for version, load_id in enumerate(sorted(LOADS)):
+        batch = everything.where(F.col("load_id") == load_id)
+        for _ in range(2):  # the second time as after a stop before the load was logged
+            merge_batch(spark, batch, table, version)
+        so_far = everything.where(F.col("load_id") <= load_id)
+        assert current_expiries(spark, table) == expiry_bag(stack_expiry(so_far))
+        written.append(spark.read.parquet(table).where(F.col("version") == version).count())
+    assert written == [3, 5, 8, 10]  # the last version is whole again
+    only_new = everything.where(F.col("load_id") == 2021010105)
+    merge_batch(spark, only_new.withColumn("user_id", F.lit(9).cast("long")), table, 4)
+    assert spark.read.parquet(table).where(F.col("version") == 4).count() == 2
+
+
+def test_expiry_tables_of_no_purchases_are_empty(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    all_rows(spark).limit(0).coalesce(1).write.parquet(os.path.join(work, "purchases.parquet"))
+    merged = expiry_stacking_incremental(spark, work)
+    streamed = expiry_stacking_stream(spark, work)
+    assert merged.count() == streamed.count() == 0
+    assert merged.dtypes == streamed.dtypes == stack_expiry(all_rows(spark)).select(merged.columns).dtypes
 
 
 def test_hourly_stream_equals_batch(spark):
