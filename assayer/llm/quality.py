@@ -123,13 +123,25 @@ class LineField:
         return out
 
 
-def fit_field(labelled: DataFrame, text_col: str = "text", label_col: str = "quality") -> LineField:
-    """Learn from up to ``SAMPLE_DOCUMENTS`` texts labelled 1 (content) or 0 (boilerplate).
+def fit_field(
+    docs: DataFrame, labels: DataFrame, key: str = "doc_id", text_col: str = "text", label_col: str = "quality"
+) -> LineField:
+    """Learn from up to ``SAMPLE_DOCUMENTS`` texts that ``labels`` marks 1 (content) or 0 (boilerplate).
 
-    The sample is the rows with the smallest hashes, so it does not depend on their order.
+    The sample is the labelled texts whose keys have the smallest hashes, so it does not
+    depend on their order. It is drawn from keys alone; only the texts drawn are moved.
     Without labels every line counts as content.
     """
-    sample = labelled.where(F.col(text_col).isNotNull() & F.col(label_col).isNotNull())
+    usable = docs.where(F.col(text_col).isNotNull())
+    drawn = (
+        labels.where(F.col(label_col).isNotNull())
+        .select(key, label_col)
+        .join(usable.select(key).distinct(), key, "left_semi")
+        .distinct()
+        .orderBy(F.xxhash64(key), label_col)
+        .limit(SAMPLE_DOCUMENTS)
+    )
+    sample = usable.select(key, text_col).join(F.broadcast(drawn), key)
     sample = sample.orderBy(F.xxhash64(text_col, label_col)).limit(SAMPLE_DOCUMENTS)
 
     def make():
@@ -206,6 +218,5 @@ def judge_texts(docs: DataFrame, field: LineField, text_col: str = "text", keep:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality counts and verdict of every document, learned from the labelled ones."""
     docs = documents(spark, data_dir)
-    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "quality")
-    field = fit_field(docs.select("doc_id", "text").join(labels, "doc_id"))
+    field = fit_field(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
     return judge_texts(docs, field, keep=["doc_id"])
