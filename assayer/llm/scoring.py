@@ -1,26 +1,44 @@
 """Score texts with language models learned from the same corpus.
 
-The model is a weighted automaton. Its top state has an arc for every word of the training
-texts, so it grows with them. A word without an arc fails over, at the price of a backoff
-weight, to states that spell it byte by byte: contexts that are frequent enough, each of
-which fails over to the next shorter one. A text is read once from left to right, which
-carries the state along and adds up log-probabilities. A word model with add-one counts
-comes with it.
+The model is a weighted automaton. After each word of the training texts, and at the start
+of a text, it is in a state of its own, with an arc for every word that followed there. A
+word without an arc fails over, at the price of a backoff weight, to the top state, which has
+an arc for every training word, and from there to states that spell it byte by byte: contexts
+that are frequent enough, each of which fails over to the next shorter one. A text is read
+once from left to right, which carries the state along and adds up log-probabilities. A word
+model with add-one counts comes with it.
+
+The arcs after words are about as many as the words of the corpus, so no task holds them all.
+Each run of texts sends its different word pairs to where they are counted, and gets back
+only the counts, in the order of the pairs it sent.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import chain, repeat
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-
-from assayer.llm.texts import documents, read_part, remainder, slices, small_batches, store_by_part
+from pyspark.sql.pandas.types import to_arrow_type
+
+from assayer.llm.texts import (
+    ROWS_PER_BATCH,
+    documents,
+    open_shared,
+    read_part,
+    remainder,
+    slices,
+    small_batches,
+    store_by_part,
+)
 from assayer.session import stored
 
 ORDER = 5
@@ -28,11 +46,18 @@ ORDER = 5
 #: ones. It bounds the automaton to 1 / share states of each length, whatever the corpus.
 LEAST_SHARE = 2.0**-15
 DISCOUNT = 0.5
+#: Weight, in words, of the top state's probabilities in the state after a word.
+PRIOR = 200.0
 #: Marks the start and end of a text; no UTF-8 text holds it.
 EDGE = 0xFF
 _LANES = 4096
 _WORDS_HELD = 250_000
 _PART_SHIFT = 33  # of monotonically_increasing_id
+_MARK = bytes([EDGE])
+_MIX = np.uint64(0x9E3779B97F4A7C15)
+_RUN_BYTES = 12 << 20
+_PAIRS_PER_BUCKET = 1 << 20
+_LEAST_BITS = 6
 
 
 def lowered(text: str | None) -> bytes:
@@ -171,6 +196,98 @@ def fit_automaton(texts: DataFrame, text_col: str = "text", least_share: float =
     return BackoffAutomaton(*tables)
 
 
+def word_pairs(texts: list[list[bytes]]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """The different words, which of them stand where, and a key for each neighbouring pair.
+
+    Word 0 is an edge mark. It stands before the first text and after each text, so a text
+    has one pair more than words.
+    """
+    words = [_MARK, *set().union(*texts)]
+    number = {w: i for i, w in enumerate(words)}
+    size = 1 + sum(len(t) + 1 for t in texts)
+    flat = chain([_MARK], chain.from_iterable(chain(t, [_MARK]) for t in texts))
+    at = np.fromiter(map(number.__getitem__, flat), np.int64, size)
+    keys = word_keys(words).view(np.uint64)[at]
+    return words, at, keys[:-1] * _MIX + keys[1:]
+
+
+def pack(numbers: np.ndarray) -> bytes:
+    """Unsigned numbers compressed with their bytes of equal weight side by side."""
+    return pa.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+
+
+def unpack(packed: bytes, size: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, 8 * size, "zstd", asbytes=True), np.uint8)
+    return planes.reshape(8, -1).T.copy().view(np.uint64).ravel()
+
+
+def text_runs(path: str) -> Iterator[list[pa.RecordBatch]]:
+    """The rows of a stored file in runs of slices, which are the same each time."""
+    system, root = open_shared(unquote(path) if path.startswith("file:") else path)
+    run, held = [], 0
+    with system.open_input_file(root) as file:
+        for batch in pq.ParquetFile(file).iter_batches(batch_size=ROWS_PER_BATCH):
+            for piece in slices(batch, 2 << 20):
+                run.append(piece)
+                held += piece.nbytes
+                if held >= _RUN_BYTES:
+                    yield run
+                    run, held = [], 0
+    if run:
+        yield run
+
+
+def count_pairs(spark: SparkSession, files: list[str], tokens: int) -> str:
+    """Count for each run of texts how often its word pairs stand in the training texts.
+
+    Returns the path of the counts by part. A run is known by its first row, and its counts
+    stand in the order of its pairs' keys, cut into buckets.
+    """
+    bits = max(_LEAST_BITS, (tokens // _PAIRS_PER_BUCKET).bit_length())
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in (r for b in batches for i in b.column(0).to_pylist() for r in text_runs(files[i])):
+            found, learned = [], []
+            for piece in run:
+                split = [lowered(t).split() for t in piece.column(2).to_pylist()]
+                found.append(word_pairs(split)[2])
+                learned.append(np.repeat(piece.column(3).to_numpy(zero_copy_only=False), [len(t) + 1 for t in split]))
+            keys, at = np.unique(np.concatenate(found), return_inverse=True)
+            times = np.bincount(at, np.concatenate(learned), len(keys))
+            buckets, begin = np.unique(keys >> np.uint64(64 - bits), return_index=True)
+            cuts = list(zip(begin.tolist(), [*begin[1:].tolist(), len(keys)]))
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(buckets.astype(np.int64)),
+                    pa.array([run[0].column(0)[0].as_py()] * len(cuts), pa.int64()),
+                    pa.array([e - b for b, e in cuts], pa.int64()),
+                    pa.array([pack(np.diff(keys[b:e], prepend=np.uint64(0))) for b, e in cuts], pa.binary()),
+                    pa.array([pack(times[b:e].astype(np.uint64)) for b, e in cuts], pa.binary()),
+                ],
+                names=["bucket", "run", "size", "steps", "times"],
+            )
+
+    def add_up(sent: pa.Table) -> pa.Table:
+        sizes = sent["size"].to_pylist()
+        keys = np.concatenate([np.cumsum(unpack(p, n), dtype=np.uint64) for p, n in zip(sent["steps"].to_pylist(), sizes)])
+        times = np.concatenate([unpack(t, n) for t, n in zip(sent["times"].to_pylist(), sizes)])
+        different, at = np.unique(keys, return_inverse=True)
+        totals = np.bincount(at, times, len(different)).astype(np.uint64)[at]
+        return pa.table({
+            "part": pa.array(sent["run"].to_numpy() >> _PART_SHIFT, pa.int32()),
+            "run": sent["run"],
+            "bucket": sent["bucket"],
+            "size": sent["size"],
+            "totals": pa.array([pack(t) for t in np.split(totals, np.cumsum(sizes)[:-1])], pa.binary()),
+        })
+
+    sent = spark.range(0, len(files), 1, max(1, len(files))).mapInArrow(
+        send, "bucket long, run long, size long, steps binary, times binary"
+    )
+    counted = sent.groupBy("bucket").applyInArrow(add_up, "part int, run long, bucket long, size long, totals binary")
+    return store_by_part(counted, "pairs")
+
+
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Scores of all rows of ``docs`` under models of the rows where ``training`` holds.
 
@@ -225,53 +342,62 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     tokens = ((seen and seen.tokens) or 0) + ends
     distinct = ((seen and seen.distinct) or 0) + (ends > 0)
     floor = np.log10(tokens + distinct + 1.0)
-    end_score = float(np.log10(ends + 1.0) - floor)
     # known words give up a part of their counts, which the failure arc hands to unknown ones
     fail = float(np.log10(DISCOUNT * distinct / tokens)) if tokens else 0.0
     automaton = docs.sparkSession.sparkContext.broadcast(fit_automaton(rows.where("training").select("text")))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, keys, totals = None, np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for batch in batches:
-            for piece in slices(batch, 2 << 20):
-                texts = [lowered(t) for t in piece.column(2).to_pylist()]
-                split = [t.split() for t in texts]
-                parts = piece.column(0).to_numpy() >> _PART_SHIFT
-                spelled = np.split(automaton.value.spell(split), np.cumsum([len(t) for t in split])[:-1])
-                end = np.log10((ends - DISCOUNT) / tokens) if ends else float(automaton.value.log[0, EDGE])
-                base, known, scores = [], [], []
-                for own in np.unique(parts):
-                    if own != part:
-                        table, part = read_part(counts_at, int(own), ["word", "total"]), own
-                        keys, at = np.unique(table.column(0).to_numpy(), return_index=True) if table else (keys[:0], [])
-                        totals = table.column(1).to_numpy()[at] if table else totals[:0]
-                    mine = [split[i] for i in np.flatnonzero(parts == own)]
-                    words = list(set().union(*mine))
-                    times = totals[np.searchsorted(keys, word_keys(words))] if words else totals[:0]
-                    number = {w: i for i, w in enumerate(words)}
-                    add_one = np.log10(times + 1.0) - floor
-                    arcs = np.log10(np.maximum(times - DISCOUNT, DISCOUNT) / max(tokens, 1))
-                    for i in np.flatnonzero(parts == own):
-                        at = np.fromiter(map(number.__getitem__, split[i]), np.int64, len(split[i]))
-                        seen = times[at] > 0
-                        base.append(float(add_one[at].sum()) + end_score)
-                        known.append(int(seen.sum()) + (ends > 0))
-                        scores.append(float(np.where(seen, arcs[at], fail + spelled[i]).sum() + end))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        piece.column(1),
-                        pa.array([len(w) + 1 for w in split], pa.int64()),
-                        pa.array(known, pa.int64()),
-                        pa.array(list(repeat(tokens, len(texts))), pa.int64()),
-                        pa.array(base, pa.float64()),
-                        pa.array(scores, pa.float64()),
-                    ],
-                    names=[id_col, "n_tokens", "n_known", "train_tokens", "base_score", "score"],
-                )
+    files = sorted(rows.inputFiles())
+    pairs_at = count_pairs(docs.sparkSession, files, tokens)
+    kind = rows.schema[id_col].dataType
+    id_type = to_arrow_type(kind)
+
+    def score_run(run: list[pa.RecordBatch], keys: np.ndarray, totals: np.ndarray, pairs: pa.Table) -> Iterator[pa.RecordBatch]:
+        found, before, single, outputs = [], [], [], []
+        for piece in run:
+            split = [lowered(t).split() for t in piece.column(2).to_pylist()]
+            words, at, pair = word_pairs(split)
+            times = np.concatenate([[ends], totals[np.searchsorted(keys, word_keys(words[1:]))]])
+            sizes = np.fromiter((len(t) + 1 for t in split), np.int64, len(split))
+            starts = np.cumsum(sizes) - sizes
+            own, seen = at[1:], times[at[1:]] > 0
+            arcs = np.log10(np.maximum(times - DISCOUNT, DISCOUNT) / max(tokens, 1))[own]
+            spelled = np.full(len(own), automaton.value.log[0, EDGE], np.float64)
+            spelled[own > 0] = fail + automaton.value.spell(split)
+            found.append(pair)
+            before.append(times[at[:-1]])
+            single.append(np.where(seen, arcs, spelled))
+            outputs.append((
+                piece.column(1).cast(id_type), sizes, np.add.reduceat(seen.astype(np.int64), starts),
+                np.add.reduceat((np.log10(times + 1.0) - floor)[own], starts), starts,
+            ))
+        at = np.unique(np.concatenate(found), return_inverse=True)[1]
+        together = np.concatenate([unpack(t, n) for t, n in zip(pairs["totals"].to_pylist(), pairs["size"].to_pylist())])[at]
+        single, before = np.concatenate(single), np.concatenate(before)
+        # a pair never seen costs the failure arc's weight; the logarithm keeps long spelled words apart from 0
+        logs = np.where(together > 0, np.log10(together + PRIOR * 10.0**single), np.log10(PRIOR) + single) - np.log10(before + PRIOR)
+        for (ids, sizes, known, base, starts), own in zip(outputs, np.split(logs, np.cumsum([len(f) for f in found])[:-1])):
+            yield pa.RecordBatch.from_arrays(
+                [ids, pa.array(sizes), pa.array(known), pa.array(list(repeat(tokens, len(ids))), pa.int64()),
+                 pa.array(base), pa.array(np.add.reduceat(own, starts))],
+                names=[id_col, "n_tokens", "n_known", "train_tokens", "base_score", "score"],
+            )
 
-    kind = rows.schema[id_col].dataType.simpleString()
-    return rows.mapInArrow(
-        score, f"`{id_col}` {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in (files[i] for b in batches for i in b.column(0).to_pylist()):
+            part = None
+            for run in text_runs(file):
+                first = run[0].column(0)[0].as_py()
+                if part is None:
+                    part = first >> _PART_SHIFT
+                    table = read_part(counts_at, part, ["word", "total"])
+                    keys, at = np.unique(table["word"].to_numpy(), return_index=True) if table else (np.zeros(0, np.int64), [])
+                    totals = table["total"].to_numpy()[at] if table else keys
+                    pairs = read_part(pairs_at, part, ["run", "bucket", "size", "totals"])
+                yield from score_run(run, keys, totals, pairs.filter(pc.equal(pairs["run"], first)).sort_by("bucket"))
+
+    return docs.sparkSession.range(0, len(files), 1, max(1, len(files))).mapInArrow(
+        score,
+        f"`{id_col}` {kind.simpleString()}, n_tokens long, n_known long, train_tokens long, base_score double, score double",
     )
 
 
