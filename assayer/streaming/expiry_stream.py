@@ -130,4 +130,4 @@ def expiry_stacking_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stacked expiries maintained from the purchase stream; returns the expiry table."""
     start(spark)
     base = output_dir(spark, "expiry_streamed", data_dir)
-    return run_expiry_stream(spark, stream_glob(data_dir), base)
+    return run_expiry_stream(spark, stream_glob(spark, data_dir), base)

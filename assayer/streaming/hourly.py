@@ -55,7 +55,7 @@ def hourly_load_health_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly load counts kept current from the purchase stream; empty hours fail."""
     start(spark)
     base = output_dir(spark, "hourly_load_stream", data_dir)
-    return load_hour_counts(spark, stream_glob(data_dir), base)
+    return load_hour_counts(spark, stream_glob(spark, data_dir), base)
 
 
 def purchase_hour_counts(
@@ -84,7 +84,7 @@ def hourly_purchase_health_event_time(spark: SparkSession, data_dir: str) -> Dat
     with empty hours between the first and last counted hour flagged."""
     start(spark)
     base = output_dir(spark, "hourly_purchase_stream", data_dir)
-    return purchase_hour_counts(spark, stream_glob(data_dir), base)
+    return purchase_hour_counts(spark, stream_glob(spark, data_dir), base)
 
 
 # Reference SQL (DuckDB, over views named after the tables) for the registered

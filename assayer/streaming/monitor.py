@@ -101,5 +101,5 @@ def load_monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the load monitor over the purchase stream; return its per-load report."""
     start(spark)
     monitor = LoadMonitor(spark, output_dir(spark, "load_monitor", data_dir))
-    monitor.run(stream_glob(data_dir))
+    monitor.run(stream_glob(spark, data_dir))
     return monitor.report_rows()

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,18 +11,23 @@ from pyspark.sql.utils import AnalysisException
 from assayer.sources.schemas import PURCHASES_SCHEMA
 
 
-def stream_glob(location: str, name: str = "purchases") -> str:
+def stream_glob(spark: SparkSession, location: str, name: str = "purchases") -> str:
     """Where a purchase stream reads from below ``location``.
 
     A folder ``<location>/<name>`` is a landing zone whose files arrive one load
     after another; otherwise the stream reads the single file
     ``<location>/<name>.parquet`` (through a glob, which a file stream accepts
-    where it refuses a plain file path).
+    where it refuses a plain file path). Spark itself looks for the folder, so it may be
+    in any store that Spark reads.
     """
     folder = posixpath.join(location, name)
-    if os.path.isdir(folder):
-        return folder
-    return posixpath.join(location, f"{name}.parque[t]")
+    try:
+        spark.read.schema(PURCHASES_SCHEMA).parquet(folder)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return posixpath.join(location, f"{name}.parque[t]")
+    return folder
 
 
 def purchase_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:

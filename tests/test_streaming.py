@@ -20,6 +20,7 @@ from assayer.streaming.hourly import load_hour_counts
 from assayer.streaming.incremental import EXPIRY_TABLE, KEYS, expiry_stacking_incremental, merge_batch, merge_loads
 from assayer.streaming.keyed_table import read_keyed
 from assayer.streaming.monitor import LoadMonitor
+from assayer.streaming.source import stream_glob
 from tests.conftest import spark_rows
 from tests.fixtures import ts
 
@@ -219,3 +220,16 @@ def test_load_split_over_a_restart_is_checked_again_as_a_whole(spark):
     assert verdicts == [set(), {2021010100}]
     assert monitor.clean_rows().count() == 1
     assert monitor.quarantined_rows().count() == 3
+
+
+def test_landing_folder_is_found_by_uri(spark):
+    location = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for root in (location, f"file://{location}"):
+        assert stream_glob(spark, root, "missing") == f"{root}/missing.parque[t]"
+    os.makedirs(os.path.join(location, "empty"))
+    write_landing(os.path.join(location, "purchases"), LOADS)
+    for root in (location, f"file://{location}"):
+        assert stream_glob(spark, root, "empty") == f"{root}/empty"
+        assert stream_glob(spark, root) == f"{root}/purchases"
+    found = expiry_stacking_stream(spark, f"file://{location}")
+    assert found.count() == sum(map(len, LOADS.values()))
