@@ -2,8 +2,9 @@
 
 Known shapes (assignments to password-like names, access key ids, long hexadecimal
 runs) are found by pattern. Other tokens are tested for randomness: character counts
-against an even spread over the inferred alphabet, runs above and below its middle, and
-correlation of neighbours. A token counts as random unless the tests reject that, where
+against an even spread over the inferred alphabet, runs above and below its middle,
+correlation of neighbours, and whether its letters follow each other as in the corpus's
+words, which sets long words, names and paths apart from random letters. A token counts as random unless the tests reject that, where
 the false-discovery rate over all tokens of the corpus is controlled and longer tokens,
 about which the tests know more, weigh more.
 """
@@ -26,24 +27,29 @@ KINDS = {
     "access": ("AKIA[A-Z0-9]{14,}", 18),
     "hex": ("[0-9a-f]{16,}", 16),
 }
-#: Tokens tested for randomness: 20 characters or more, with a digit.
-TOKEN = "(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{20,}+"
+#: Tokens tested for randomness: 20 characters or more.
+TOKEN = "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+"
 REPLACEMENT = "[secret]"
 #: Share of random tokens among those that the tests set aside as ordinary.
 FALSE_DISCOVERY_RATE = 0.01
 
 _DIGITS, _LOWER = "0123456789", "abcdefghijklmnopqrstuvwxyz"
-#: Alphabets in the order in which they are tried: hexadecimal, base 32, 36, 62 and 64.
+#: Alphabets in the order in which they are tried: hexadecimal, letters of one case, base 32
+#: and 36, letters of both cases, base 62 and 64.
 ALPHABETS = [
     _DIGITS + "abcdef",
     _DIGITS + "ABCDEF",
+    _LOWER,
+    _LOWER.upper(),
     _LOWER.upper() + "234567",
     _LOWER + _DIGITS,
     _LOWER.upper() + _DIGITS,
+    _LOWER.upper() + _LOWER,
     _LOWER.upper() + _LOWER + _DIGITS,
     _LOWER.upper() + _LOWER + _DIGITS + "+/_-",
 ]
 _CHUNK = 256
+_LEARNED_CHARS = 200  # at the start of each text, for the table of letter pairs
 _STEPS = 50  # classes of the logarithm of a p-value per unit
 
 
@@ -103,9 +109,37 @@ def _tail(x: Column) -> Column:
     return (erfc + 2 * root / math.sqrt(math.pi)) * F.exp(-x / 2)
 
 
-def evidence(tokens: Column) -> Column:
+def _letter_pairs(chars: Column) -> Column:
+    """For each character a number for it and the one before: 27 times the letter before plus
+    the letter, where a is 1 and all that is no letter is 0."""
+    letters = F.transform(chars, lambda c: F.position(F.lower(c), F.lit(_LOWER)))
+    before = F.concat(F.array(F.lit(0)), F.slice(letters, F.lit(1), F.size(letters) - 1))
+    return F.zip_with(before, letters, lambda a, b: 27 * a + b)
+
+
+def letter_gains(docs: DataFrame, text_col: str = "text") -> list[float]:
+    """By number of a letter pair, the logarithm of how much likelier the second letter is
+    after the first in these texts than among random letters.
+
+    Tokens that are tested themselves are left out, or random ones would vouch for each other.
+    """
+    start = F.regexp_replace(F.substring(text_col, 1, _LEARNED_CHARS), TOKEN, "")
+    pairs = docs.where(F.length(start) > 0).select(F.explode(_letter_pairs(F.split(start, ""))).alias("pair"))
+    times = {r.pair: r["count"] for r in pairs.groupBy("pair").count().collect()}
+    gains = [0.0] * 27 * 27
+    for before in range(0, 27 * 27, 27):
+        total = sum(times.get(before + b, 0) for b in range(1, 27))
+        for b in range(1, 27):
+            gains[before + b] = math.log(26 * (times.get(before + b, 0) + 0.5) / (total + 13))
+    return gains
+
+
+def evidence(tokens: Column, gains: list[float]) -> Column:
     """For each token ``n`` (its length) and ``weight``: minus the logarithm of its p-value
     under the hypothesis that it is random, divided by its length. Higher is more ordinary.
+
+    Random letters are as much likelier in words as ``gains`` says with a chance of at most
+    one in that many, so the ratio is a p-value too. The smaller of the two counts, doubled.
     """
 
     def alphabet(token: Column) -> Column:
@@ -123,6 +157,7 @@ def evidence(tokens: Column) -> Column:
             lambda a, c: a + F.pow(x["n"] - F.length(F.replace(x["token"], c, F.lit(""))), F.lit(2.0)),
         ).alias("squares"),
         F.transform(x["chars"], lambda c: F.position(c, x["letters"]) - (F.length(x["letters"]) + 1) / 2).alias("values"),
+        _letter_pairs(x["chars"]).alias("pairs"),
     ))
 
     def total(values: Column) -> Column:
@@ -140,6 +175,8 @@ def evidence(tokens: Column) -> Column:
         total(neighbours(x, lambda a, b: ((a > 0) != (b > 0)).cast("double"))).alias("turns"),
         total(neighbours(x, lambda a, b: a * b)).alias("product"),
         total(F.transform(x["values"], lambda v: v * v)).alias("power"),
+        # hexadecimal letters are not spread over all 26
+        F.when(x["k"] > 16, total(F.transform(x["pairs"], lambda i: F.get(F.lit(gains), i)))).otherwise(0.0).alias("gain"),
     ))
 
     def judge(x: Column) -> Column:
@@ -149,7 +186,8 @@ def evidence(tokens: Column) -> Column:
         spread = both * (both - n) / (n * n * (n - 1.0))
         runs = F.when(spread > 0, (x["turns"] - both / n) / F.sqrt(spread)).otherwise(F.sqrt(n))
         serial = F.when(x["power"] > 0, x["product"] / x["power"] * F.sqrt(n)).otherwise(F.sqrt(n))
-        p = F.greatest(_tail(uneven * uneven + runs * runs + serial * serial), F.lit(1e-300))
+        p = F.least(_tail(uneven * uneven + runs * runs + serial * serial), F.exp(-x["gain"]))
+        p = F.greatest(F.least(2 * p, F.lit(1.0)), F.lit(1e-300))
         return F.struct(n.alias("n"), (F.log(n.cast("double")) - F.log(p)).alias("weight"))
 
     return F.transform(three, judge)
@@ -192,7 +230,7 @@ def find_secrets(docs: DataFrame, keep: list[str], text_col: str = "text") -> Da
         df = with_matches(df, "whole_text", pattern, kind)
         df = df.withColumn(kind, F.filter(kind, _on_match(long_enough(kind))))
     df = with_matches(df, "whole_text", TOKEN, "random").drop("whole_text")
-    df = df.withColumn("evidence", evidence(F.transform("random", lambda m: m["match"])))
+    df = df.withColumn("evidence", evidence(F.transform("random", lambda m: m["match"]), letter_gains(docs, text_col)))
     df = stored(df, "secrets")
     least = ordinary_from(df, "evidence")
     df = df.withColumn("random", F.filter("random", lambda m, i: F.get("evidence", i)["weight"] < least))
@@ -211,12 +249,13 @@ def _replaced(text: Column, pattern: str, secret: Callable[[Column], Column]) ->
 def redact_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with every secret in the text replaced by a marker; NULL texts stay NULL."""
     tokens = docs.select(F.regexp_extract_all(text_col, F.lit(TOKEN), F.lit(0)).alias("tokens"))
-    least = ordinary_from(tokens.select(evidence(F.col("tokens")).alias("evidence")), "evidence")
+    gains = letter_gains(docs, text_col)
+    least = ordinary_from(tokens.select(evidence(F.col("tokens"), gains).alias("evidence")), "evidence")
     out = docs
     for kind, (pattern, _) in KINDS.items():
         out = out.withColumn(text_col, _replaced(F.col(text_col), pattern, long_enough(kind)))
     return out.withColumn(
-        text_col, _replaced(F.col(text_col), TOKEN, lambda m: F.get(evidence(F.array(m)), F.lit(0))["weight"] < least)
+        text_col, _replaced(F.col(text_col), TOKEN, lambda m: F.get(evidence(F.array(m), gains), F.lit(0))["weight"] < least)
     )
 
 
