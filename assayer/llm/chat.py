@@ -3,6 +3,8 @@
 The template is a black box: a function from turns to text. It is run on growing prefixes
 of a conversation, and what one more turn adds to the output is that turn's span. If the
 earlier output changes instead, the template rewrites history and spans have no meaning.
+A prefix starts at the first turn, so each turn costs as much as all before it, unless the
+template is declared to format every turn by itself.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from assayer.llm.texts import slices, small_batches
 Turn = tuple[str, str]
 Template = Callable[[list[Turn]], str]
 LEARNED_ROLE = "assistant"
-#: Turns rendered together before the prefix starts anew from the last turn.
+#: Turns rendered together by a turn-local template before the prefix starts anew from the last.
 PREFIX_TURNS = 8
 
 _CONTROL = re.compile(r"<(?=\||/?s>)|\[(?=/?INST\])|\\")
@@ -42,6 +44,13 @@ def unescape(text: str) -> str:
     return re.sub(r"\\[lb\\]", lambda m: _UNESCAPES[m[0]], text)
 
 
+def turn_local(template: Template) -> Template:
+    """Declare that what ``template`` makes of a turn depends on no other turn."""
+    template.turn_local = True
+    return template
+
+
+@turn_local
 def marked_turns(turns: list[Turn]) -> str:
     """The default template: each turn between a mark with its role and an end mark."""
     return "".join(f"<|turn|>{escape(role)}<|text|>{escape(text)}<|end|>" for role, text in turns)
@@ -56,14 +65,14 @@ def read_marked_turns(formatted: str) -> list[Turn]:
 class PrefixRenderer:
     """Locates turns one after the other in the output of a template."""
 
-    def __init__(self, template: Template, prefix_turns: int = PREFIX_TURNS):
-        self.template, self.prefix_turns = template, prefix_turns
+    def __init__(self, template: Template):
+        self.template, self.local = template, getattr(template, "turn_local", False)
         self.turns: list[Turn] = []
         self.output = ""
 
     def add(self, turn: Turn) -> tuple[str, int, int, bool]:
         """What ``turn`` adds, where its text lies in that, and if earlier output changed."""
-        if len(self.turns) >= self.prefix_turns:
+        if self.local and len(self.turns) >= PREFIX_TURNS:
             self.turns = self.turns[-1:]
             self.output = self.template(self.turns)
         before, whole = self.output, self.template([*self.turns, turn])
@@ -79,17 +88,15 @@ class PrefixRenderer:
         return added, head, max(head, len(added) - tail), False
 
 
-def format_conversations(
-    turns: DataFrame, template: Template = marked_turns, prefix_turns: int = PREFIX_TURNS
-) -> DataFrame:
+def format_conversations(turns: DataFrame, template: Template = marked_turns) -> DataFrame:
     """A row for each turn of ``turns`` (``conv_id``, ``turn``, ``role``, ``text``), in order.
 
     ``added`` is what the turn adds to its conversation's output, ``text_start`` and
     ``text_end`` where its text lies in that, ``learned`` whether it belongs to the loss, and
     ``rewrites`` whether the template changed earlier output instead; such a turn adds
-    nothing. A template may look back at up to ``prefix_turns`` turns. NULL roles and texts
-    are treated as empty. Turns with equal numbers are taken in order of role and text.
-    Rows pass through in order, so a conversation of any length needs little memory.
+    nothing. A template is given all turns so far, or only the latest if it is declared
+    ``turn_local``; then a conversation of any length needs little memory. NULL roles and
+    texts are treated as empty. Turns with equal numbers are taken in order of role and text.
     """
     small_batches(turns.sparkSession)
     names = ["conv_id", "turn", "role", "text"]
@@ -109,7 +116,7 @@ def format_conversations(
                 found = []
                 for conv, role, text in zip(*(piece.column(i).to_pylist() for i in (0, 2, 3))):
                     if renderer is None or conv != current:
-                        current, renderer = conv, PrefixRenderer(template, prefix_turns)
+                        current, renderer = conv, PrefixRenderer(template)
                     added, start, end, rewrites = renderer.add((role or "", text or ""))
                     found.append((added, start, end, role == LEARNED_ROLE and not rewrites, rewrites))
                 kinds = (pa.string(), pa.int32(), pa.int32(), pa.bool_(), pa.bool_())
