@@ -7,12 +7,12 @@ failed. Checks that share a scan share one aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayer.functions.labels import ONE_TO_ONE_LABEL, ORDER_LABEL, PARITY_LABEL
 from assayer.operators.ranking import pair_ranks
-from assayer.operators.scan import keyed_max_before
+from assayer.operators.scan import keyed_max_before, range_slices
 from assayer.sources.schemas import INFO_TYPE
 
 
@@ -60,6 +60,46 @@ def order_agreement(
     )
 
 
+def orders_disagree(
+    df: DataFrame,
+    ts: str,
+    id_col: str,
+    keys: list[str] | tuple[str, ...] = (),
+    parts: dict[str, Column] | None = None,
+) -> DataFrame:
+    """The verdict of ``order_agreement`` alone, which needs no ranks.
+
+    The two orders differ if some row has a smaller id but a later time than another one
+    (NULLs are smallest). ``parts`` may name several sets of rows by a condition; each gets
+    a column of its own, by default ``isFailed`` over all rows. One row, or one per key.
+    """
+    keys, parts = list(keys), parts or {"isFailed": F.lit(True)}
+    least = F.lit(-(2**63))
+    us = F.coalesce(F.unix_micros(ts), least)
+    # rows that share an id agree with each other, so the first and last time of an id will do
+    ids = df.groupBy(*keys, F.coalesce(id_col, least).alias("_id")).agg(
+        *[f(F.when(c, us)).alias(f"{f.__name__}_{p}") for p, c in parts.items() for f in (F.min, F.max)]
+    )
+
+    def later_before(order: list[str], within: list[str]) -> dict[str, Column]:
+        before = Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return {p: F.col(f"min_{p}") < F.max(f"max_{p}").over(before) for p in parts}
+
+    rows = range_slices(ids, "_id", "_range")
+    ranges = (
+        rows.withColumns({f"_{p}": c for p, c in later_before(["_id"], [*keys, "_range"]).items()})
+        .groupBy(*keys, "_range")
+        .agg(*[
+            c for p in parts
+            for c in (F.bool_or(f"_{p}").alias(f"_{p}"), F.min(f"min_{p}").alias(f"min_{p}"), F.max(f"max_{p}").alias(f"max_{p}"))
+        ])
+    )
+    # a key has at most as many ranges as there are shuffle partitions
+    across = ranges.withColumns({f"_across_{p}": c for p, c in later_before(["_range"], keys).items()})
+    failed = [F.coalesce(F.bool_or(F.col(f"_{p}")) | F.bool_or(F.col(f"_across_{p}")), F.bool_or(f"_{p}"), F.bool_or(f"_across_{p}"), F.lit(False)).alias(p) for p in parts]
+    return across.groupBy(*keys).agg(*failed)
+
+
 def one_to_one_keys(df: DataFrame, a: str = "transaction_id", b: str = "created_at") -> DataFrame:
     """Values breaking a strict one-to-one pairing of ``a`` and ``b``.
 
@@ -174,14 +214,13 @@ def dataset_checks(
 ) -> DataFrame:
     """Both dataset checks as report rows (parity, then order agreement).
 
-    ``a`` is the id column and ``b`` the time column; order agreement ranks by
-    time then id against id then time.
+    ``a`` is the id column and ``b`` the time column.
     """
     return dataset_report(
         df,
         [
             lambda t: distinct_parity(t, a, b, parity_label),
-            lambda t: order_agreement(t, b, a, order_label),
+            lambda t: orders_disagree(t, b, a).withColumn("test_id", F.lit(order_label)),
         ],
     )
 
@@ -200,6 +239,7 @@ __all__ = [
     "one_to_one_check",
     "one_to_one_keys",
     "order_agreement",
+    "orders_disagree",
     "time_descents",
     "verdict_rows",
 ]

@@ -36,6 +36,23 @@ def add_buckets(
     return stored(ranged, "buckets").withColumn("_key", key)
 
 
+def range_slices(df: DataFrame, column: str, out: str, n: int | None = None) -> DataFrame:
+    """Add ``out``: the number of the range that a row's ``column`` lies in, NULLs in the first.
+
+    The ranges hold about as many rows each, so a window over keys and ranges spreads a hot
+    key, while the few rows of a small one mostly stay together. Only the bounds reach the
+    driver, one for each shuffle partition; they are looked up by binary search.
+    """
+    n = n or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = F.lit([i / n for i in range(1, n)] or [0.0])
+    bounds = sorted(set(df.agg(F.percentile_approx(column, shares)).first()[0] or [])) or [0]
+    df = df.withColumn(out, F.lit(0))
+    for step in (1 << i for i in reversed(range(len(bounds).bit_length()))):
+        above = F.get(F.lit(bounds), F.col(out) + step - 1) <= F.col(column)
+        df = df.withColumn(out, F.col(out) + F.when(above, step).otherwise(0))
+    return df
+
+
 def bucket_key_summary(data: DataFrame, totals: dict[str, Column]) -> DataFrame:
     """Per bucket: its first and last key, and ``totals`` of the last key in it.
 

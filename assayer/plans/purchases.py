@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayer.functions.labels import PAYMENT_ORDER_LABEL, PAYMENT_PARITY_LABEL
@@ -387,35 +387,32 @@ def purchase_health_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def load_checks(purchases: DataFrame) -> DataFrame:
+def load_checks(purchases: DataFrame, late: Column | None = None) -> DataFrame:
     """Both dataset checks on each load (rows sharing ``load_id``) on its own.
 
-    Two rows per load: ``load_id``, ``test_id``, ``row_count``, ``isFailed``.
+    Two rows per load: ``load_id``, ``test_id``, ``row_count``, ``isFailed``. Given which rows
+    came ``late``, also ``late_rows``, their number, and ``first_failed``, the verdict without
+    them (NULL if there are no others).
     """
+    parts = {"isFailed": F.lit(True)} | ({} if late is None else {"first_failed": ~late})
+
+    def unequal(part: Column) -> Column:
+        counts = [F.count_distinct(F.when(part, F.col(c))) for c in ("transaction_id", "created_at")]
+        return counts[0] != counts[1]
+
     parity = purchases.groupBy("load_id").agg(
-        F.count(F.lit(1)).cast("long").alias("row_count"),
-        (F.count_distinct("transaction_id") != F.count_distinct("created_at")).alias("isFailed"),
+        F.count(F.lit(1)).alias("row_count"),
+        F.count_if(F.lit(False) if late is None else late).alias("late_rows"),
+        F.struct(F.lit(checks.PARITY_LABEL).alias("test_id"), *[unequal(c).alias(p) for p, c in parts.items()]).alias("parity"),
     )
-    order = checks.order_agreement(
-        purchases, "created_at", "transaction_id", keys=["load_id"]
-    ).select("load_id", F.col("isFailed").alias("_order_failed"))
-    both = parity.join(order, "load_id", "left")
-    return both.select(
-        "load_id",
-        F.explode(
-            F.array(
-                F.struct(
-                    F.lit(checks.PARITY_LABEL).alias("test_id"),
-                    F.col("isFailed").alias("isFailed"),
-                ),
-                F.struct(
-                    F.lit(checks.ORDER_LABEL).alias("test_id"),
-                    F.coalesce(F.col("_order_failed"), F.lit(False)).alias("isFailed"),
-                ),
-            )
-        ).alias("_v"),
-        "row_count",
-    ).select("load_id", F.col("_v.test_id").alias("test_id"), "row_count", F.col("_v.isFailed").alias("isFailed"))
+    order = checks.orders_disagree(purchases, "created_at", "transaction_id", ["load_id"], parts).select(
+        "load_id", F.struct(F.lit(checks.ORDER_LABEL).alias("test_id"), *parts).alias("order")
+    )
+    both = parity.join(order, "load_id").select("load_id", "row_count", "late_rows", F.inline(F.array("parity", "order")))
+    if late is None:
+        return both.select("load_id", "test_id", "row_count", "isFailed")
+    first = F.when(F.col("late_rows") < F.col("row_count"), F.col("first_failed"))
+    return both.select("load_id", "test_id", "row_count", "late_rows", first.alias("first_failed"), "isFailed")
 
 
 def per_load_dataset_checks(spark: SparkSession, data_dir: str) -> DataFrame:
