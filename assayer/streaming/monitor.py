@@ -3,38 +3,48 @@ quarantine loads that fail.
 
 A load (rows sharing ``load_id``) may span micro-batches and may go on after a restart
 or after later loads have been seen. So incoming rows are first staged, and then every
-load that the batch touched is checked again as a whole. Its rows go to the clean table
-or to quarantine, and its verdict to the report, in folders named after the batch. What
-the latest batch says about a load replaces what earlier ones said. A retried batch
-overwrites its own folders, so nothing is lost or duplicated.
+load that the batch touched is checked again as a whole. The clean table holds all rows of
+the loads that pass and nothing else, and quarantine those of the others; a load whose
+verdict changes moves. A retried batch does all this again, with the same result.
 """
 
 from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from assayer.plans.common import output_dir, start
 from assayer.plans.purchases import PURCHASE_COLUMNS, load_checks
 from assayer.session import stored
-from assayer.streaming.source import purchase_stream, run_available, stream_glob
+from assayer.sources.landing import land, landed_stream, run_until_caught_up
+from assayer.sources.schemas import PURCHASES_SCHEMA
+from assayer.sources.tables import read_purchases, read_table
 
 REPORT_COLUMNS = ["load_id", "test_id", "row_count", "isFailed"]
-
-
-REPORT_SCHEMA = "load_id long, test_id string, row_count long, isFailed boolean"
-#: Staged rows lie in folders of so many neighbouring load ids, a month for hourly loads.
-LOADS_PER_FOLDER = 10_000
+LATE_REPORT_COLUMNS = ["load_id", "test_id", "row_count", "late_rows", "first_failed", "isFailed", "revised"]
+REPORT_SCHEMA = """load_id long, test_id string, row_count long, late_rows long, first_failed boolean,
+    isFailed boolean, revised boolean"""
+DELIVERIES_SCHEMA = T.StructType([*PURCHASES_SCHEMA, T.StructField("delivery_id", T.LongType())])
+#: Arrivals into which a backlog is dealt: one micro-batch each.
+BACKLOG_ARRIVALS = 5
 
 
 class LoadMonitor:
-    """Folders of one monitor: staging, clean table, quarantine and report."""
+    """Folders of one monitor: staging, clean table, quarantine and report.
+
+    Rows arrive in order of ``delivered``. One is late if an earlier delivery had rows of a
+    later load. The clean table and quarantine have a folder for so many neighbouring load
+    ids as ``loads_per_folder`` says, and folders are replaced whole: 100 is a day of hourly
+    loads named yyyymmddhh.
+    """
 
-    def __init__(self, spark: SparkSession, base: str):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, base: str, delivered: str = "load_id", loads_per_folder: int = 100):
+        self.spark, self.delivered = spark, delivered
+        self.folder = F.floor(F.col("load_id") / loads_per_folder) if loads_per_folder > 1 else F.col("load_id")
         self.staging = posixpath.join(base, "staging")
         self.clean = posixpath.join(base, "clean")
         self.quarantine = posixpath.join(base, "quarantine")
@@ -43,30 +53,50 @@ class LoadMonitor:
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Stage the batch, then check again every load that it has rows of."""
-        folder = F.floor(F.col("load_id") / LOADS_PER_FOLDER)
-        batch.select(*PURCHASE_COLUMNS, folder.alias("folder")).write.mode("overwrite").partitionBy(
-            "folder"
-        ).parquet(f"{self.staging}/batch_id={batch_id}")
+        marked = self._with_late(batch, batch_id).withColumn("folder", self.folder)
+        marked.write.mode("overwrite").partitionBy("folder").parquet(f"{self.staging}/batch_id={batch_id}")
         staged = self._read(self.staging)
         if staged is None:
             return
-        new = staged.where(F.col("batch_id") == batch_id)
-        folders = [r.folder for r in new.select("folder").distinct().collect()]
-        rows = (
-            staged.where(F.col("folder").isin(folders) & (F.col("batch_id") <= batch_id))
-            .join(new.select("load_id").distinct(), "load_id", "left_semi")
-            .select(*PURCHASE_COLUMNS)
+        folders = [r.folder for r in staged.where(F.col("batch_id") == batch_id).select("folder").distinct().collect()]
+        rows = staged.where(F.col("folder").isin(folders) & (F.col("batch_id") <= batch_id)).drop("batch_id")
+        verdicts = load_checks(rows, F.col("late")).withColumn(
+            "revised", F.coalesce(F.col("first_failed") != F.col("isFailed"), F.lit(False))
         )
-        verdicts = stored(load_checks(rows), "verdicts")  # for three writes
-        failing = verdicts.where(F.col("isFailed")).select("load_id").distinct()
-        clean = rows.join(failing, "load_id", "left_anti")
-        bad = rows.join(failing, "load_id", "left_semi")
-        for frame, path in ((clean, self.clean), (bad, self.quarantine), (verdicts, self.report)):
-            frame.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        verdicts = stored(verdicts, "verdicts")  # for three writes
+        failing = verdicts.where("isFailed").select("load_id").distinct()
+        rows = rows.drop("late")
+        self._replace(self.clean, rows.join(failing, "load_id", "left_anti"), folders)
+        self._replace(self.quarantine, rows.join(failing, "load_id", "left_semi"), folders)
+        verdicts.write.mode("overwrite").parquet(f"{self.report}/batch_id={batch_id}")
+
+    def _with_late(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Mark rows that come after rows of a later load. Of earlier batches, the greatest
+        load is all that this needs; of this one, the greatest load of each delivery."""
+        report = self._read(self.report)
+        earlier = None
+        if report is not None:
+            earlier = report.where(F.col("batch_id") < batch_id).agg(F.max("load_id")).first()[0]
+        before = Window.orderBy(self.delivered).rowsBetween(Window.unboundedPreceding, -1)
+        newest = batch.groupBy(self.delivered).agg(F.max("load_id").alias("newest"))
+        newest = newest.withColumn("newest", F.greatest(F.max("newest").over(before), F.lit(earlier).cast("long")))
+        late: Column = F.coalesce(F.col("load_id") < F.col("newest"), F.lit(False))
+        return batch.join(newest, self.delivered).select(*batch.columns, late.alias("late"))
+
+    def _replace(self, path: str, rows: DataFrame, folders: list[int]) -> None:
+        """Make ``rows`` all that the table at ``path`` has in ``folders``."""
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("folder").parquet(path)
+        table = self._read(path)
+        if table is None:
+            return
+        # folders without new rows are left as they were; those that had some are emptied one by one
+        there = table.where(F.col("folder").isin(folders)).select("folder").distinct()
+        for left in there.join(rows.select("folder").distinct(), "folder", "left_anti").collect():
+            rows.drop("folder").limit(0).write.mode("overwrite").parquet(f"{path}/folder={left.folder}")
 
-    def run(self, source: str) -> None:
-        writer = purchase_stream(self.spark, source).writeStream.foreachBatch(self.on_batch)
-        run_available(writer, self.checkpoint)
+    def run(self, stream: DataFrame) -> None:
+        """Take the stream in until nothing new is there."""
+        run_until_caught_up(stream.writeStream.foreachBatch(self.on_batch), self.checkpoint)
 
     def _read(self, path: str) -> DataFrame | None:
         try:
@@ -74,32 +104,69 @@ class LoadMonitor:
         except AnalysisException:  # nothing has been written there yet
             return None
 
-    def _latest(self, path: str) -> DataFrame | None:
-        """Rows at ``path`` from the batch that last checked their load."""
-        rows, report = self._read(path), self._read(self.report)
-        if rows is None or report is None:
-            return None
-        last = report.groupBy("load_id").agg(F.max("batch_id").alias("batch_id"))
-        return rows.join(last, ["load_id", "batch_id"], "left_semi")
-
     def report_rows(self) -> DataFrame:
-        report = self._latest(self.report)
-        if report is None:
+        """For each load and check what the batch that last checked the load said."""
+        rows = self._read(self.report)
+        if rows is None:
             return self.spark.createDataFrame([], REPORT_SCHEMA)
-        return report.select(*REPORT_COLUMNS)
+        last = rows.groupBy("load_id").agg(F.max("batch_id").alias("batch_id"))
+        return rows.join(last, ["load_id", "batch_id"], "left_semi").select(*LATE_REPORT_COLUMNS)
 
     def quarantined_rows(self) -> DataFrame | None:
-        bad = self._latest(self.quarantine)
+        bad = self._read(self.quarantine)
         return bad.select(*PURCHASE_COLUMNS) if bad is not None else None
 
     def clean_rows(self) -> DataFrame | None:
-        clean = self._latest(self.clean)
+        clean = self._read(self.clean)
         return clean.select(*PURCHASE_COLUMNS) if clean is not None else None
 
 
 def load_monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the load monitor over the purchase stream; return its per-load report."""
+    """Run the load monitor over the purchases as their loads arrive; return its per-load report."""
     start(spark)
-    monitor = LoadMonitor(spark, output_dir(spark, "load_monitor", data_dir))
-    monitor.run(stream_glob(spark, data_dir))
+    base = output_dir(spark, "load_monitor", data_dir)
+    zone = posixpath.join(base, "landing")
+    land(read_purchases(spark, data_dir), zone, "load_id", BACKLOG_ARRIVALS)
+    monitor = LoadMonitor(spark, base)
+    monitor.run(landed_stream(spark, zone, PURCHASES_SCHEMA))
+    return monitor.report_rows().select(*REPORT_COLUMNS)
+
+
+def load_monitor_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the load monitor over deliveries that may bring rows of earlier loads; return for
+    each load its first verdict, without late rows, and the present one."""
+    start(spark)
+    base = output_dir(spark, "late_rows", data_dir)
+    zone = posixpath.join(base, "landing")
+    deliveries = read_table(spark, posixpath.join(data_dir, "purchase_deliveries.parquet"), DELIVERIES_SCHEMA)
+    land(deliveries, zone, "delivery_id", BACKLOG_ARRIVALS)
+    monitor = LoadMonitor(spark, base, delivered="delivery_id", loads_per_folder=1)
+    monitor.run(landed_stream(spark, zone, DELIVERIES_SCHEMA))
     return monitor.report_rows()
+
+
+# Reference SQL (DuckDB, over views named after the tables).
+LATE_ROWS_SQL = """WITH firsts AS (
+  SELECT load_id, min(delivery_id) AS d FROM purchase_deliveries GROUP BY 1),
+bounds AS (
+  SELECT load_id, min(d) OVER (ORDER BY load_id DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS later FROM firsts),
+r AS (
+  SELECT p.*, coalesce(delivery_id > later, false) AS late FROM purchase_deliveries p JOIN bounds USING (load_id)),
+v AS (
+  SELECT load_id, count(*) AS n, count_if(late) AS n_late,
+         count(DISTINCT transaction_id) <> count(DISTINCT created_at) AS parity,
+         count(DISTINCT transaction_id) FILTER (NOT late) <> count(DISTINCT created_at) FILTER (NOT late) AS parity_first
+  FROM r GROUP BY 1),
+pairs AS (
+  SELECT a.load_id, count(*) > 0 AS crossed, count_if(NOT a.late AND NOT b.late) > 0 AS crossed_first
+  FROM r a JOIN r b ON a.load_id = b.load_id AND a.transaction_id < b.transaction_id
+    AND (a.created_at > b.created_at OR (a.created_at IS NOT NULL AND b.created_at IS NULL))
+  GROUP BY 1),
+both_checks AS (
+  SELECT load_id, 'For every (transaction_id) there is one and only one (created_at): ' AS test_id, n, n_late, parity_first AS f, parity AS a FROM v
+  UNION ALL
+  SELECT v.load_id, 'Transaction_ids are consecutive: ', n, n_late, coalesce(crossed_first, false), coalesce(crossed, false)
+  FROM v LEFT JOIN pairs USING (load_id))
+SELECT load_id, test_id, n AS row_count, n_late AS late_rows, CASE WHEN n_late < n THEN f END AS first_failed, a AS isFailed,
+       CASE WHEN n_late < n THEN f <> a ELSE false END AS revised
+FROM both_checks"""
