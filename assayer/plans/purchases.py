@@ -346,7 +346,7 @@ def purchase_row_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read purchases with their declared schema (refusing a mismatch), flag every
     row, and write the flagged rows to a quarantine folder."""
     start(spark)
-    flagged = flag_rows(read_purchases(spark, data_dir, strict=True))
+    flagged = flag_rows(read_purchases(spark, data_dir, exact=True))
     bad = flagged.where(
         F.col("null_created_at") | F.col("repeated_row") | F.col("reused_transaction_id")
     )

@@ -21,6 +21,8 @@ from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPart
 from pyspark.sql.pandas.types import to_arrow_schema
 
 FORMAT = "landed_arrivals"
+#: Arrivals into which a backlog is dealt: one micro-batch each.
+BACKLOG_ARRIVALS = 5
 
 
 def _open(path: str) -> tuple[fs.FileSystem, str]:
@@ -44,27 +46,30 @@ def arrivals(path: str) -> dict[int, list[str]]:
     return found
 
 
-def land(rows: DataFrame, path: str, by: str, at_most: int) -> int:
+def land(rows: DataFrame, path: str, by: str, at_most: int = BACKLOG_ARRIVALS) -> int:
     """Add what is new in ``rows`` to the zone at ``path``, and return the number of arrivals.
 
-    ``by`` orders the loads; those above the greatest landed value are new. They are dealt
-    into up to ``at_most`` arrivals of about as many loads each, never splitting a load. A
-    write that was interrupted is done again whole.
+    ``by`` orders the loads. New are the rows of loads that haven't landed yet, and those
+    that a landed load has gained since. They are dealt into up to ``at_most`` arrivals of
+    about as many loads each, never splitting a load. A write that was interrupted is done
+    again whole.
     """
     spark, known = rows.sparkSession, arrivals(path)
-    landings = [int(re.search(r"landing=(\d+)", files[0])[1]) for files in known.values()]
-    if known:
-        done = spark.read.option("basePath", path).parquet(*[f"{path}/landing={n}" for n in sorted(set(landings))])
-        rows = rows.where(F.col(by) > done.agg(F.max(by)).first()[0])
+    landings = {int(re.search(r"landing=(\d+)", files[0])[1]) for files in known.values()}
+    if landings:
+        folders = [f"{path}/landing={n}" for n in sorted(landings)]
+        landed = spark.read.option("basePath", path).parquet(*folders).select(*rows.columns)
+        sizes = landed.groupBy(F.col(by).alias("_load")).agg(F.count("*").alias("_landed"))
+        grown = rows.groupBy(by).agg(F.count("*").alias("_n")).join(sizes, F.col(by) == F.col("_load"), "left")
+        grown = grown.where("_landed IS NULL OR _n > _landed").select(by)
+        rows = rows.join(grown, by, "left_semi").exceptAll(landed.join(grown, by, "left_semi"))
     # one row per load is numbered here, not the table
     loads = rows.select(by).distinct()
-    number = F.ntile(at_most).over(Window.orderBy(by)) + (max(known, default=-1))
+    number = F.ntile(at_most).over(Window.orderBy(by)) + max(known, default=-1)
     dealt = rows.join(loads.select(by, number.alias("arrival")), by).select(*rows.columns, "arrival")
-    new = dealt.select("arrival").distinct().count()
-    if new:
-        target = f"{path}/landing={max(landings, default=-1) + 1}"
-        dealt.repartitionByRange("arrival", by).write.mode("overwrite").partitionBy("arrival").parquet(target)
-    return new
+    target = f"{path}/landing={max(landings, default=-1) + 1}"
+    dealt.repartitionByRange("arrival", by).write.mode("overwrite").partitionBy("arrival").parquet(target)
+    return len(arrivals(path)) - len(known)
 
 
 class _Arrivals(DataSourceStreamReader):
@@ -111,6 +116,13 @@ def landed_stream(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     return spark.readStream.format(FORMAT).schema(schema).option("path", path).load()
 
 
+def arriving(rows: DataFrame, base: str, by: str = "load_id") -> DataFrame:
+    """A stored table as a stream: its new loads are landed below ``base`` and read from there."""
+    zone = posixpath.join(base, "landing")
+    land(rows, zone, by)
+    return landed_stream(rows.sparkSession, zone, rows.schema)
+
+
 def run_until_caught_up(writer, checkpoint: str) -> None:
     """Read every arrival in the zone, each in a batch of its own, then stop."""
     query = writer.option("checkpointLocation", checkpoint).start()

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from assayer.sources.schemas import (
     CASES_SCHEMA,
+    DELIVERIES_SCHEMA,
     PAYMENTS_SCHEMA,
     PURCHASES_SCHEMA,
     SUITES_SCHEMA,
@@ -33,9 +34,12 @@ def _table_path(location: str, name: str) -> str:
 
 
 def read_table(
-    spark: SparkSession, path: str, schema: T.StructType, strict: bool = True
+    spark: SparkSession, path: str, schema: T.StructType, strict: bool = True, exact: bool = False
 ) -> DataFrame:
-    """Read Parquet at ``path`` with ``schema``; with ``strict`` check the stored schema first."""
+    """Read Parquet at ``path`` with ``schema``; with ``strict`` check the stored schema first.
+
+    With ``exact``, columns that the schema doesn't declare are refused too, not left out.
+    """
     if strict:
         stored = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
         problems = []
@@ -47,13 +51,23 @@ def read_table(
                     f"column {field.name} is {stored[field.name].simpleString()}, "
                     f"declared {field.dataType.simpleString()}"
                 )
+        if exact:
+            problems += [f"undeclared column {name}" for name in stored if name not in schema.names]
         if problems:
             raise SchemaMismatch(f"{path}: " + "; ".join(problems))
     return spark.read.schema(schema).parquet(path)
 
 
-def read_purchases(spark: SparkSession, location: str, strict: bool = True) -> DataFrame:
-    return read_table(spark, _table_path(location, "purchases"), PURCHASES_SCHEMA, strict)
+def read_purchases(spark: SparkSession, location: str, strict: bool = True, exact: bool = False) -> DataFrame:
+    return read_table(spark, _table_path(location, "purchases"), PURCHASES_SCHEMA, strict, exact)
+
+
+def read_deliveries(spark: SparkSession, location: str, strict: bool = True) -> DataFrame:
+    return read_table(spark, _table_path(location, "purchase_deliveries"), DELIVERIES_SCHEMA, strict)
+
+
+def read_replays(spark: SparkSession, location: str, strict: bool = True) -> DataFrame:
+    return read_table(spark, _table_path(location, "purchase_replays"), PURCHASES_SCHEMA, strict)
 
 
 def read_payments(spark: SparkSession, location: str, strict: bool = True) -> DataFrame:

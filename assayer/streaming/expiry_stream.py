@@ -22,9 +22,10 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from assayer.functions.timestamps import period_ms
 from assayer.plans.common import output_dir, start
+from assayer.sources.landing import arriving, run_until_caught_up
+from assayer.sources.tables import read_purchases
 from assayer.streaming.incremental import EXPIRY_COLUMNS, EXPIRY_TABLE, KEYS
 from assayer.streaming.keyed_table import read_keyed, replace_keys
-from assayer.streaming.source import purchase_stream, run_available, stream_glob
 
 OUTPUT = T.StructType(
     [
@@ -116,13 +117,11 @@ def _sink(spark: SparkSession, table_dir: str):
     return write
 
 
-def run_expiry_stream(spark: SparkSession, source: str, base: str) -> DataFrame:
-    """Consume the purchase stream at ``source`` into the expiry table below ``base``."""
-    table_dir = posixpath.join(base, "table")
-    writer = expiry_updates(purchase_stream(spark, source)).writeStream.outputMode(
-        "update"
-    ).foreachBatch(_sink(spark, table_dir))
-    run_available(writer, posixpath.join(base, "checkpoint"))
+def run_expiry_stream(stream: DataFrame, base: str) -> DataFrame:
+    """Consume a stream of purchases into the expiry table below ``base``."""
+    spark, table_dir = stream.sparkSession, posixpath.join(base, "table")
+    writer = expiry_updates(stream).writeStream.outputMode("update").foreachBatch(_sink(spark, table_dir))
+    run_until_caught_up(writer, posixpath.join(base, "checkpoint"))
     return read_keyed(spark, table_dir, KEYS, EXPIRY_TABLE).select(*EXPIRY_COLUMNS)
 
 
@@ -130,4 +129,4 @@ def expiry_stacking_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stacked expiries maintained from the purchase stream; returns the expiry table."""
     start(spark)
     base = output_dir(spark, "expiry_streamed", data_dir)
-    return run_expiry_stream(spark, stream_glob(spark, data_dir), base)
+    return run_expiry_stream(arriving(read_purchases(spark, data_dir), base), base)

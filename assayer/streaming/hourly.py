@@ -11,6 +11,8 @@ from pyspark.sql import types as T
 from assayer.functions.timestamps import hour_start
 from assayer.operators.health import fill_hours
 from assayer.plans.common import output_dir, start
+from assayer.sources.landing import arriving, run_until_caught_up
+from assayer.sources.tables import read_purchases
 from assayer.streaming.source import (
     batch_output_writer,
     latest_per_key,
@@ -35,27 +37,26 @@ def _counts(spark: SparkSession, base: str) -> DataFrame:
     return fill_hours(latest.select("hour", F.col("row_count").cast("long")))
 
 
-def load_hour_counts(spark: SparkSession, source: str, base: str) -> DataFrame:
-    """Count rows per load hour from the stream at ``source``; every row counts,
+def load_hour_counts(stream: DataFrame, base: str) -> DataFrame:
+    """Count rows per load hour from a stream of purchases; every row counts,
     however late. Running state lives in ``base``'s checkpoint, and each batch's
     updated hours are stored per batch, so a restart neither loses nor double
     counts rows."""
-    stream = purchase_stream(spark, source)
     counts = stream.groupBy(hour_start(F.col("loaded_at")).alias("hour")).agg(
         F.count(F.lit(1)).alias("row_count")
     )
     writer = counts.writeStream.outputMode("update").foreachBatch(
         batch_output_writer(posixpath.join(base, "counts"))
     )
-    run_available(writer, posixpath.join(base, "checkpoint"))
-    return _counts(spark, base)
+    run_until_caught_up(writer, posixpath.join(base, "checkpoint"))
+    return _counts(stream.sparkSession, base)
 
 
 def hourly_load_health_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly load counts kept current from the purchase stream; empty hours fail."""
     start(spark)
     base = output_dir(spark, "hourly_load_stream", data_dir)
-    return load_hour_counts(spark, stream_glob(spark, data_dir), base)
+    return load_hour_counts(arriving(read_purchases(spark, data_dir), base), base)
 
 
 def purchase_hour_counts(

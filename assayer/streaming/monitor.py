@@ -14,23 +14,20 @@ import posixpath
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from assayer.plans.common import output_dir, start
 from assayer.plans.purchases import PURCHASE_COLUMNS, load_checks
 from assayer.session import stored
-from assayer.sources.landing import land, landed_stream, run_until_caught_up
-from assayer.sources.schemas import PURCHASES_SCHEMA
-from assayer.sources.tables import read_purchases, read_table
+from assayer.sources.landing import arriving, run_until_caught_up
+from assayer.sources.tables import read_deliveries, read_purchases
 
 REPORT_COLUMNS = ["load_id", "test_id", "row_count", "isFailed"]
 LATE_REPORT_COLUMNS = ["load_id", "test_id", "row_count", "late_rows", "first_failed", "isFailed", "revised"]
 REPORT_SCHEMA = """load_id long, test_id string, row_count long, late_rows long, first_failed boolean,
     isFailed boolean, revised boolean"""
-DELIVERIES_SCHEMA = T.StructType([*PURCHASES_SCHEMA, T.StructField("delivery_id", T.LongType())])
-#: Arrivals into which a backlog is dealt: one micro-batch each.
-BACKLOG_ARRIVALS = 5
+#: Load ids of the deliveries are milliseconds, shifted by 22 bits.
+DAY_OF_LOADS = 86_400_000 << 22
 
 
 class LoadMonitor:
@@ -44,7 +41,7 @@ class LoadMonitor:
 
     def __init__(self, spark: SparkSession, base: str, delivered: str = "load_id", loads_per_folder: int = 100):
         self.spark, self.delivered = spark, delivered
-        self.folder = F.floor(F.col("load_id") / loads_per_folder) if loads_per_folder > 1 else F.col("load_id")
+        self.folder = F.expr(f"load_id DIV {loads_per_folder}")
         self.staging = posixpath.join(base, "staging")
         self.clean = posixpath.join(base, "clean")
         self.quarantine = posixpath.join(base, "quarantine")
@@ -125,10 +122,8 @@ def load_monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the load monitor over the purchases as their loads arrive; return its per-load report."""
     start(spark)
     base = output_dir(spark, "load_monitor", data_dir)
-    zone = posixpath.join(base, "landing")
-    land(read_purchases(spark, data_dir), zone, "load_id", BACKLOG_ARRIVALS)
     monitor = LoadMonitor(spark, base)
-    monitor.run(landed_stream(spark, zone, PURCHASES_SCHEMA))
+    monitor.run(arriving(read_purchases(spark, data_dir), base))
     return monitor.report_rows().select(*REPORT_COLUMNS)
 
 
@@ -137,11 +132,8 @@ def load_monitor_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     each load its first verdict, without late rows, and the present one."""
     start(spark)
     base = output_dir(spark, "late_rows", data_dir)
-    zone = posixpath.join(base, "landing")
-    deliveries = read_table(spark, posixpath.join(data_dir, "purchase_deliveries.parquet"), DELIVERIES_SCHEMA)
-    land(deliveries, zone, "delivery_id", BACKLOG_ARRIVALS)
-    monitor = LoadMonitor(spark, base, delivered="delivery_id", loads_per_folder=1)
-    monitor.run(landed_stream(spark, zone, DELIVERIES_SCHEMA))
+    monitor = LoadMonitor(spark, base, delivered="delivery_id", loads_per_folder=DAY_OF_LOADS)
+    monitor.run(arriving(read_deliveries(spark, data_dir), base, "delivery_id"))
     return monitor.report_rows()
 
 

@@ -19,8 +19,10 @@ from assayer.streaming.expiry_stream import expiry_stacking_stream, run_expiry_s
 from assayer.streaming.hourly import load_hour_counts
 from assayer.streaming.incremental import EXPIRY_TABLE, KEYS, expiry_stacking_incremental, merge_batch, merge_loads
 from assayer.streaming.keyed_table import read_keyed
-from assayer.streaming.monitor import LoadMonitor
-from assayer.streaming.source import stream_glob
+from assayer.streaming.monitor import REPORT_COLUMNS, LoadMonitor
+from assayer.sources.landing import arriving, arrivals, land, landed_stream
+from assayer.sources.schemas import DELIVERIES_SCHEMA, PURCHASES_SCHEMA
+from assayer.streaming.source import purchase_stream, stream_glob
 from tests.conftest import spark_rows
 from tests.fixtures import ts
 
@@ -82,8 +84,6 @@ def write_landing(folder, load_ids):
 
 
 def all_rows(spark):
-    from assayer.sources.schemas import PURCHASES_SCHEMA
-
     data = [r for load_id in sorted(LOADS) for r in load_rows(load_id)]
     return spark.createDataFrame(data, PURCHASES_SCHEMA)
 
@@ -100,10 +100,10 @@ def test_expiry_stream_with_late_purchase_and_restart(spark):
     landing = os.path.join(work, "purchases")
     ids = sorted(LOADS)
     write_landing(landing, ids[:2])
-    first = run_expiry_stream(spark, landing, os.path.join(work, "state"))
+    first = run_expiry_stream(purchase_stream(spark, landing), os.path.join(work, "state"))
     assert first.count() == 5
     write_landing(landing, ids[2:])
-    final = run_expiry_stream(spark, landing, os.path.join(work, "state"))
+    final = run_expiry_stream(purchase_stream(spark, landing), os.path.join(work, "state"))
     expected = stack_expiry(all_rows(spark))
     assert expiry_bag(final) == expiry_bag(expected)
     user1 = {r.transaction_id: r.expire_time_after_purchase for r in final.where("user_id = 1").collect()}
@@ -159,10 +159,10 @@ def test_hourly_stream_equals_batch(spark):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     landing = os.path.join(work, "purchases")
     write_landing(landing, sorted(LOADS))
-    streamed = load_hour_counts(spark, landing, os.path.join(work, "hourly"))
+    streamed = load_hour_counts(purchase_stream(spark, landing), os.path.join(work, "hourly"))
     batch = hourly_counts(all_rows(spark), "loaded_at")
     assert sorted(spark_rows(streamed)) == sorted(spark_rows(batch))
-    again = load_hour_counts(spark, landing, os.path.join(work, "hourly"))
+    again = load_hour_counts(purchase_stream(spark, landing), os.path.join(work, "hourly"))
     assert sorted(spark_rows(again)) == sorted(spark_rows(batch))
 
 
@@ -172,11 +172,11 @@ def test_load_monitor(spark):
     ids = sorted(LOADS)
     write_landing(landing, ids[:3])
     monitor = LoadMonitor(spark, os.path.join(work, "monitor"))
-    monitor.run(landing)
+    monitor.run(purchase_stream(spark, landing))
     write_landing(landing, ids[3:])
-    monitor.run(landing)
+    monitor.run(purchase_stream(spark, landing))
     everything = all_rows(spark)
-    assert sorted(spark_rows(monitor.report_rows())) == sorted(spark_rows(load_checks(everything)))
+    assert sorted(spark_rows(monitor.report_rows().select(*REPORT_COLUMNS))) == sorted(spark_rows(load_checks(everything)))
     clean = monitor.clean_rows().select(*PURCHASE_COLUMNS)
     bad = monitor.quarantined_rows().select(*PURCHASE_COLUMNS)
     failing = {r.load_id for r in load_checks(everything).where("isFailed").collect()}
@@ -200,8 +200,6 @@ def test_event_time_stream_drops_only_rows_beyond_the_lateness_bound(spark):
 
 
 def test_load_split_over_a_restart_is_checked_again_as_a_whole(spark):
-    from assayer.sources.schemas import PURCHASES_SCHEMA
-
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     landing = os.path.join(work, "purchases")
     at = [dt.datetime(2021, 1, 1, hour, tzinfo=dt.timezone.utc) for hour in range(4)]
@@ -215,7 +213,7 @@ def test_load_split_over_a_restart_is_checked_again_as_a_whole(spark):
     verdicts = []
     for part in (rows[:2] + later, rows[2:]):
         spark.createDataFrame(part, PURCHASES_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
-        monitor.run(landing)
+        monitor.run(purchase_stream(spark, landing))
         verdicts.append({r.load_id for r in monitor.report_rows().where("isFailed").collect()})
     assert verdicts == [set(), {2021010100}]
     assert monitor.clean_rows().count() == 1
@@ -231,5 +229,57 @@ def test_landing_folder_is_found_by_uri(spark):
     for root in (location, f"file://{location}"):
         assert stream_glob(spark, root, "empty") == f"{root}/empty"
         assert stream_glob(spark, root) == f"{root}/purchases"
-    found = expiry_stacking_stream(spark, f"file://{location}")
-    assert found.count() == sum(map(len, LOADS.values()))
+
+
+def test_a_load_that_grew_after_its_merge_is_merged_again(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    table, log = os.path.join(work, "table"), os.path.join(work, "log")
+    everything = all_rows(spark)
+    assert merge_loads(spark, everything.where("transaction_id NOT IN (11, 22, 31)"), table, log) == 1
+    assert merge_loads(spark, everything, table, log) == 1
+    assert current_expiries(spark, table) == expiry_bag(stack_expiry(everything))
+
+
+def test_arrivals_come_in_order_and_bring_what_loads_gained(spark):
+    zone = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/zone"
+    everything = all_rows(spark)
+    assert land(everything.where("transaction_id <> 12 AND load_id < 2021010105"), zone, "load_id", 2) == 2
+    assert land(everything, zone, "load_id", 2) == 2 and land(everything, zone, "load_id", 2) == 0
+    per_batch = []
+    query = landed_stream(spark, zone, PURCHASES_SCHEMA).writeStream.foreachBatch(
+        lambda batch, _: per_batch.append(sorted(r.transaction_id for r in batch.collect()))
+    ).option("checkpointLocation", zone + "-progress").start()
+    query.processAllAvailable()
+    query.stop()
+    assert per_batch == [[11, 13, 21, 22], [10, 21, 21], [12], [31, 32]]
+    assert sorted(arrivals(zone)) == [0, 1, 2, 3]
+
+
+# made up for the test: rows of load 1 that arrive with or after rows of load 2 and 3
+DELIVERED = [
+    (1, 1, 10, "2021-01-01 00:00:00"), (1, 1, 11, "2021-01-01 01:00:00"),
+    (2, 2, 20, "2021-01-01 02:00:00"), (2, 1, 12, "2021-01-01 01:30:00"),
+    (3, 1, 13, "2021-01-01 00:30:00"), (3, 3, 30, "2021-01-01 03:00:00"), (3, 3, 31, "2021-01-01 03:00:00"),
+    (4, 3, 32, None), (5, 2, 21, "2021-01-01 02:00:01"), (6, 2, 22, "2021-01-01 02:00:01"),
+]
+
+
+def test_verdicts_are_revised_when_late_rows_arrive(spark):
+    rows = [(1, 1, None, tid, ts(at), load, ts(at), delivery) for delivery, load, tid, at in DELIVERED]
+    deliveries = spark.createDataFrame(rows, DELIVERIES_SCHEMA)
+    found = []
+    for steps in ([6], [2, 4, 6]):  # one batch, or a restart after each of these deliveries
+        base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        monitor = LoadMonitor(spark, base, delivered="delivery_id", loads_per_folder=2)
+        for last in steps:
+            monitor.run(arriving(deliveries.where(F.col("delivery_id") <= last), base, "delivery_id"))
+        bad, clean = ({r.transaction_id for r in t.collect()} for t in (monitor.quarantined_rows(), monitor.clean_rows()))
+        assert (bad, clean) == ({10, 11, 12, 13, 20, 21, 22, 30, 31, 32}, set())
+        found.append(sorted(spark_rows(monitor.report_rows())))
+    assert found[0] == found[1]
+    short = {(load, test_id[0]): tuple(rest) for load, test_id, *rest in found[0]}
+    assert short == {
+        (1, "F"): (4, 1, False, False, False), (1, "T"): (4, 1, False, True, True),
+        (2, "F"): (3, 2, False, True, True), (2, "T"): (3, 2, False, False, False),
+        (3, "F"): (3, 0, True, True, False), (3, "T"): (3, 0, True, True, False),
+    }
