@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayer.operators.stacking import expiry_array, stack_expiry
+from assayer.operators.fold import fold_steps
+from assayer.operators.stacking import expiry_step, stack_expiry
 
 CASE_KEYS = ["test_id", "user_id", "product_id"]
 FLAT_COLUMNS = [
@@ -89,36 +90,16 @@ def mutation_report(cases: DataFrame, days: int = 30, mutant_stack_days: int = 3
     """Each case row under the rule and under a mutant whose stacking branch adds
     ``mutant_stack_days``; first and restart rows keep ``days`` in both.
 
-    The mutant is no longer a max-plus scan, so both variants run as one ordered
-    fold per case sequence (a case is a bounded fixture); computing both in the
-    same fold keeps tied rows paired the same way under both rules.
+    Both rules take the rows in one pass and in the same order, so tied rows are paired the
+    same way.
     """
-    rec = F.struct(
-        F.col("created_at").alias("c"),
-        F.col("transaction_id").alias("t"),
-        F.col("expected").alias("x"),
-        F.col("created_at").alias("created_at"),
-        F.col("transaction_id").alias("transaction_id"),
-        F.col("expected").alias("expected"),
-        F.lit(None).cast("timestamp").alias("expire_time_after_purchase"),
-    )
-    seqs = cases.groupBy(*CASE_KEYS).agg(F.sort_array(F.collect_list(rec)).alias("_s"))
-    folded = seqs.select(
-        "test_id",
-        F.arrays_zip(
-            expiry_array(F.col("_s"), days=days).alias("a"),
-            expiry_array(F.col("_s"), days=days, stack_days=mutant_stack_days).alias("b"),
-        ).alias("_z"),
-    )
-    rows = folded.select("test_id", F.inline("_z"))
-    out = rows.select(
-        "test_id",
-        F.col("a.transaction_id").alias("transaction_id"),
-        F.col("a.created_at").alias("created_at"),
-        F.col("a.expected").alias("expected"),
-        F.col("a.expire_time_after_purchase").alias("expiry_30"),
-        F.col("b.expire_time_after_purchase").alias("expiry_31"),
-    )
+    rows = cases.select(*CASE_KEYS, "transaction_id", "created_at", "expected")
+    rules = {"expiry_30": expiry_step("created_at", days=days)}
+    rules["expiry_31"] = expiry_step("created_at", days=days, stack_days=mutant_stack_days)
+    timed = fold_steps(rows.where("created_at IS NOT NULL"), CASE_KEYS, ["created_at", "transaction_id", "expected"], rules)
+    timed = timed.withColumns({out: F.timestamp_millis(out) for out in rules})
+    out = timed.unionByName(rows.where("created_at IS NULL"), allowMissingColumns=True)
+    out = out.select("test_id", "transaction_id", "created_at", "expected", *rules)
     return out.withColumns(
         {
             "failed_30": failed(F.col("expiry_30"), F.col("expected")),

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from assayer.functions.timestamps import period_ms
+from assayer.operators.fold import Step
 from assayer.operators.scan import add_buckets, attach_carry, chain_carry
 
 FIRST, STACKED, RESTART = "first", "stacked", "restart"
@@ -106,6 +107,21 @@ def stack_expiry(
     return res.select(*keep)
 
 
+def expiry_step(ts: str, copies: str | None = None, days: int = 30, stack_days: int | None = None) -> Step:
+    """The rule as a step from one expiry to the next, in milliseconds since 1970.
+
+    With ``copies`` a row stands for so many purchases, and the expiry is that of the last
+    one. ``stack_days`` changes what a stacked purchase adds; it may not be less than ``days``.
+    """
+    stacked = period_ms(days if stack_days is None else stack_days)
+    if stacked < period_ms(days):
+        raise ValueError("a stacked purchase must add at least as much as a first one")
+    n, ms = F.col(copies) if copies else F.lit(1), F.unix_millis(ts)
+    # an expiry, in whole milliseconds, has lapsed if any part of a millisecond has passed since
+    lapsed = ms + (F.unix_micros(ts) % 1000 != 0).cast("long")
+    return Step(lapsed, n * F.lit(stacked), ms + period_ms(days) + (n - 1) * F.lit(stacked))
+
+
 def expand_copies(df: DataFrame, weight: str, number: str) -> DataFrame:
     """Repeat each row ``weight`` times, numbered from 0; arrays hold about the square root of the weight."""
     zero = F.lit(0).cast("long")
