@@ -52,10 +52,11 @@ PRIOR = 200.0
 EDGE = 0xFF
 _LANES = 4096
 _WORDS_HELD = 250_000
+_COUNTED_BYTES, _GRAMS_HELD = 1 << 20, 1 << 20
 _PART_SHIFT = 33  # of monotonically_increasing_id
 _MARK = bytes([EDGE])
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_RUN_BYTES = 12 << 20
+_RUN_BYTES = 8 << 20
 _PAIRS_PER_BUCKET = 1 << 20
 _LEAST_BITS = 6
 
@@ -164,21 +165,25 @@ def fit_automaton(texts: DataFrame, text_col: str = "text", least_share: float =
     """Count all byte n-grams of all texts and build the automaton of the frequent ones."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, times = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+
+        def added_up() -> pa.RecordBatch:
+            codes, at = np.unique(np.concatenate([c for c, _ in held]), return_inverse=True)
+            times = np.bincount(at, np.concatenate([n for _, n in held])).astype(np.int64)
+            return pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(times)], names=["code", "times"])
+
         for batch in batches:
-            for piece in slices(batch):
+            for piece in slices(batch, _COUNTED_BYTES):
                 data, predicted = stream_of([spaced(lowered(t).split()) for t in piece.column(0).to_pylist()])
                 code = np.zeros(max(len(data) - ORDER + 1, 0), np.uint64)
                 for i in range(ORDER):
                     code = code << np.uint64(8) | data[i : i + len(code)]
-                found, n = np.unique(code[predicted[ORDER - 1 :]], return_counts=True)
-                merged, at = np.unique(np.concatenate([codes, found.astype(np.int64)]), return_inverse=True)
-                times = np.bincount(at, np.concatenate([times, n])).astype(np.int64)
-                codes = merged
-                if len(codes) > 1 << 20:
-                    yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(times)], names=["code", "times"])
-                    codes, times = codes[:0], times[:0]
-        yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(times)], names=["code", "times"])
+                held.append(np.unique(code[predicted[ORDER - 1 :]], return_counts=True))
+                if sum(len(c) for c, _ in held) > _GRAMS_HELD:
+                    yield added_up()
+                    held.clear()
+        if held:
+            yield added_up()
 
     counted = texts.select(text_col).mapInArrow(count, "code long, times long")
     counted = stored(counted.groupBy("code").agg(F.sum("times").alias("times")), "grams")

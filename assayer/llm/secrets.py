@@ -29,6 +29,8 @@ KINDS = {
 }
 #: Tokens tested for randomness: 20 characters or more.
 TOKEN = "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+"
+#: What is masked as a whole: tokens with a key id or hexadecimal run in them, or random ones.
+MASKED_TOKEN = TOKEN.replace("20", "16")
 REPLACEMENT = "[secret]"
 #: Share of random tokens among those that the tests set aside as ordinary.
 FALSE_DISCOVERY_RATE = 0.01
@@ -49,7 +51,6 @@ ALPHABETS = [
     _LOWER.upper() + _LOWER + _DIGITS + "+/_-",
 ]
 _CHUNK = 256
-_LEARNED_CHARS = 200  # at the start of each text, for the table of letter pairs
 _STEPS = 50  # classes of the logarithm of a p-value per unit
 
 
@@ -123,9 +124,10 @@ def letter_gains(docs: DataFrame, text_col: str = "text") -> list[float]:
 
     Tokens that are tested themselves are left out, or random ones would vouch for each other.
     """
-    start = F.regexp_replace(F.substring(text_col, 1, _LEARNED_CHARS), TOKEN, "")
-    pairs = docs.where(F.length(start) > 0).select(F.explode(_letter_pairs(F.split(start, ""))).alias("pair"))
-    times = {r.pair: r["count"] for r in pairs.groupBy("pair").count().collect()}
+    words = F.regexp_extract_all(F.lower(F.regexp_replace(text_col, TOKEN, "")), F.lit("[a-z]+"), F.lit(0))
+    counts = docs.select(F.explode(words).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
+    pairs = counts.select(F.explode(_letter_pairs(F.split("word", ""))).alias("pair"), "n")
+    times = {r.pair: r.n for r in pairs.groupBy("pair").agg(F.sum("n").alias("n")).collect()}
     gains = [0.0] * 27 * 27
     for before in range(0, 27 * 27, 27):
         total = sum(times.get(before + b, 0) for b in range(1, 27))
@@ -225,7 +227,7 @@ def find_secrets(docs: DataFrame, keep: list[str], text_col: str = "text") -> Da
     treated as empty. Kept columns named like a kind are replaced.
     """
     keep = [c for c in keep if c not in (*KINDS, "random")]
-    df = docs.select(*keep, F.coalesce(text_col, F.lit("")).alias("whole_text"))
+    df = docs.select(F.struct(F.lit(0).alias("row"), *[F.col(c).alias(f"kept_{c}") for c in keep]).alias("kept"), F.coalesce(text_col, F.lit("")).alias("whole_text"))
     for kind, (pattern, _) in KINDS.items():
         df = with_matches(df, "whole_text", pattern, kind)
         df = df.withColumn(kind, F.filter(kind, _on_match(long_enough(kind))))
@@ -235,7 +237,7 @@ def find_secrets(docs: DataFrame, keep: list[str], text_col: str = "text") -> Da
     least = ordinary_from(df, "evidence")
     df = df.withColumn("random", F.filter("random", lambda m, i: F.get("evidence", i)["weight"] < least))
     bare = [F.transform(k, lambda m: F.struct(m["start"], m["end"])).alias(k) for k in (*KINDS, "random")]
-    return df.select(*keep, *bare)
+    return df.select(*[F.col("kept")[f"kept_{c}"].alias(c) for c in keep], *bare)
 
 
 def _replaced(text: Column, pattern: str, secret: Callable[[Column], Column]) -> Column:
@@ -247,16 +249,21 @@ def _replaced(text: Column, pattern: str, secret: Callable[[Column], Column]) ->
 
 
 def redact_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs`` with every secret in the text replaced by a marker; NULL texts stay NULL."""
+    """``docs`` with every secret in the text replaced by a marker; NULL texts stay NULL.
+
+    A key id or hexadecimal run takes the token around it along, so no part of it is left.
+    """
     tokens = docs.select(F.regexp_extract_all(text_col, F.lit(TOKEN), F.lit(0)).alias("tokens"))
     gains = letter_gains(docs, text_col)
     least = ordinary_from(tokens.select(evidence(F.col("tokens"), gains).alias("evidence")), "evidence")
-    out = docs
-    for kind, (pattern, _) in KINDS.items():
-        out = out.withColumn(text_col, _replaced(F.col(text_col), pattern, long_enough(kind)))
-    return out.withColumn(
-        text_col, _replaced(F.col(text_col), TOKEN, lambda m: F.get(evidence(F.array(m), gains), F.lit(0))["weight"] < least)
-    )
+    known = "|".join(KINDS[k][0] for k in ("access", "hex"))
+
+    def secret(token: Column) -> Column:
+        random = F.get(evidence(F.array(token), gains), F.lit(0))["weight"] < least
+        return F.when(token.rlike(known), True).when(token.rlike(TOKEN), random).otherwise(False)
+
+    out = docs.withColumn(text_col, _replaced(F.col(text_col), KINDS["assign"][0], long_enough("assign")))
+    return out.withColumn(text_col, _replaced(F.col(text_col), MASKED_TOKEN, secret))
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,8 @@ from assayer.session import stored
 LETTERS = "a-zÀ-ÿ"
 LEAST_LENGTH = 5
 LEAST_COUNT = 3
+#: Rotations of so many letters or more are told apart by their digests.
+LONG = 64
 #: Ends a word before it is rotated; no letter.
 END = "$"
 
@@ -46,6 +48,8 @@ def rotations(words: DataFrame) -> DataFrame:
     def around(skipped: int):
         def rotation(i):
             key = F.concat(F.substring(word, i + 1 + skipped, size), F.lit(END), F.substring(word, F.lit(1), i))
+            # digests of long ones meet just as well, and a word of any length stays small
+            key = F.when(size - skipped < LONG, key).otherwise(F.md5(key.cast("binary")))
             again = (i > 0) & (F.substring(word, i, F.lit(1)) == F.substring(word, i + 1, F.lit(1)))
             return F.struct(key.alias("prefix"), F.lit(not skipped).alias("shorter"), (~again).alias("counted"))
 
