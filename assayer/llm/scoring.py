@@ -52,7 +52,7 @@ PRIOR = 200.0
 EDGE = 0xFF
 _LANES = 4096
 _WORDS_HELD = 250_000
-_COUNTED_BYTES, _GRAMS_HELD = 1 << 20, 1 << 20
+_COUNTED_BYTES = 2 << 20
 _PART_SHIFT = 33  # of monotonically_increasing_id
 _MARK = bytes([EDGE])
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -150,40 +150,36 @@ class BackoffAutomaton:
         each = np.where(predicted, self._score_bytes(data), 0)
         return np.add.reduceat(each, np.cumsum([0, *(len(t) + ORDER for t in texts[:-1])]))
 
-    def spell(self, texts: list[list[bytes]]) -> np.ndarray:
-        """Log10 probability of each word of all ``texts`` with the space after it."""
+    def spell(self, texts: list[list[bytes]], wanted: np.ndarray | None = None) -> np.ndarray:
+        """Log10 probability of each word of all ``texts`` with the space after it, or only of
+        the ``wanted`` ones.
+
+        Each is read with the few bytes before it, which lead to its state.
+        """
         sizes = np.fromiter((len(w) + 1 for t in texts for w in t), np.int64)
-        if not len(sizes):
+        wanted = np.ones(len(sizes), bool) if wanted is None else wanted
+        if not wanted.any():
             return np.zeros(0)
-        each = self._score_bytes(stream_of([spaced(t) for t in texts])[0])
         marks = ORDER * np.repeat(np.arange(len(texts)), [len(t) for t in texts]) + ORDER - 1
-        ends = np.cumsum(sizes) + marks
-        return np.add.reduceat(each, np.column_stack([ends - sizes, ends]).ravel())[::2]
+        begins, sizes = (np.cumsum(sizes) - sizes + marks)[wanted], sizes[wanted]
+        ends = np.cumsum(sizes + ORDER - 1)
+        places = np.arange(ends[-1]) + np.repeat(begins + sizes - ends, sizes + ORDER - 1)
+        each = self._score_bytes(stream_of([spaced(t) for t in texts])[0][places])
+        return np.add.reduceat(np.append(each, 0), np.column_stack([ends - sizes, ends]).ravel())[::2]
 
 
 def fit_automaton(texts: DataFrame, text_col: str = "text", least_share: float = LEAST_SHARE) -> BackoffAutomaton:
     """Count all byte n-grams of all texts and build the automaton of the frequent ones."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray]] = []
-
-        def added_up() -> pa.RecordBatch:
-            codes, at = np.unique(np.concatenate([c for c, _ in held]), return_inverse=True)
-            times = np.bincount(at, np.concatenate([n for _, n in held])).astype(np.int64)
-            return pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(times)], names=["code", "times"])
-
         for batch in batches:
             for piece in slices(batch, _COUNTED_BYTES):
                 data, predicted = stream_of([spaced(lowered(t).split()) for t in piece.column(0).to_pylist()])
                 code = np.zeros(max(len(data) - ORDER + 1, 0), np.uint64)
                 for i in range(ORDER):
                     code = code << np.uint64(8) | data[i : i + len(code)]
-                held.append(np.unique(code[predicted[ORDER - 1 :]], return_counts=True))
-                if sum(len(c) for c, _ in held) > _GRAMS_HELD:
-                    yield added_up()
-                    held.clear()
-        if held:
-            yield added_up()
+                found, times = np.unique(code[predicted[ORDER - 1 :]], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times)], names=["code", "times"])
 
     counted = texts.select(text_col).mapInArrow(count, "code long, times long")
     counted = stored(counted.groupBy("code").agg(F.sum("times").alias("times")), "grams")
@@ -367,7 +363,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
             own, seen = at[1:], times[at[1:]] > 0
             arcs = np.log10(np.maximum(times - DISCOUNT, DISCOUNT) / max(tokens, 1))[own]
             spelled = np.full(len(own), automaton.value.log[0, EDGE], np.float64)
-            spelled[own > 0] = fail + automaton.value.spell(split)
+            spelled[~seen & (own > 0)] = fail + automaton.value.spell(split, ~seen[own > 0])
             found.append(pair)
             before.append(times[at[:-1]])
             single.append(np.where(seen, arcs, spelled))
