@@ -57,13 +57,13 @@ def hourly_counts(df: DataFrame, ts: str) -> DataFrame:
 def fill_hours(counts: DataFrame) -> DataFrame:
     """Complete per-hour ``row_count`` rows with the missing hours of the span."""
     span = counts.agg(F.min("hour").alias("lo"), F.max("hour").alias("hi"))
-    calendar = span.where(F.col("lo").isNotNull()).select(
-        F.explode(
-            F.sequence(
-                F.unix_micros("lo"), F.unix_micros("hi"), F.lit(HOUR_US)
-            )
-        ).alias("_us")
-    ).select(F.timestamp_micros("_us").alias("hour"))
+    # in two steps, so that no row holds all hours of a long span
+    piece = F.lit(1000 * HOUR_US)
+    starts = span.where(F.col("lo").isNotNull()).select(
+        F.unix_micros("hi").alias("_hi"), F.explode(F.sequence(F.unix_micros("lo"), F.unix_micros("hi"), piece)).alias("_lo")
+    )
+    hours = F.sequence("_lo", F.least(F.col("_lo") + piece - HOUR_US, F.col("_hi")), F.lit(HOUR_US))
+    calendar = starts.select(F.explode(hours).alias("_us")).select(F.timestamp_micros("_us").alias("hour"))
     filled = calendar.join(counts, "hour", "left")
     n = F.coalesce(F.col("row_count"), F.lit(0)).cast("long")
     return filled.select("hour", n.alias("row_count"), (n == 0).alias("isFailed"))

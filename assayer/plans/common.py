@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import posixpath
+
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayer.session import job_dir, source_tag, use_utc
+from assayer.session import job_dir, open_location, source_tag, use_utc
 
 
 def start(spark: SparkSession) -> None:
@@ -18,13 +21,30 @@ def output_dir(spark: SparkSession, name: str, data_dir: str) -> str:
     return job_dir(spark, name, source_tag(data_dir))
 
 
-def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet at ``path``, replacing any earlier version, and read it back."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+def _versions(path: str) -> dict[int, bool]:
+    """The versions of a stored table, and whether each was written to its end."""
+    system, root = open_location(path)
+    names = {f.path: posixpath.basename(f.path) for f in system.get_file_info(fs.FileSelector(root, allow_not_found=True))}
+    found = {int(n.removeprefix("version=")): p for p, n in names.items() if n.startswith("version=")}
+    return {n: system.get_file_info(f"{p}/_SUCCESS").type == fs.FileType.File for n, p in found.items()}
+
+
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Store ``df`` as the next version of the table at ``path`` and read it back.
+
+    The version before stays, and stays current until the new one is complete, so a write
+    that fails leaves the table as it was. Remove old ``version=`` folders by your storage's
+    retention rules.
+    """
+    target = f"{path}/version={max(_versions(path), default=-1) + 1}"
+    df.write.parquet(target)
+    return df.sparkSession.read.schema(df.schema).parquet(target).select(*df.columns)
+
+
+def current_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The last complete version of the table at ``path``, or None before the first one."""
+    complete = [n for n, done in _versions(path).items() if done]
+    return spark.read.parquet(f"{path}/version={max(complete)}") if complete else None
 
 
 def one_row(parts: list[DataFrame]) -> DataFrame:

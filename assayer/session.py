@@ -6,6 +6,7 @@ import hashlib
 import posixpath
 import uuid
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -40,6 +41,13 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
     return posixpath.join(shared_dir(spark), "assayer", *parts)
 
 
+def open_location(path: str) -> tuple[fs.FileSystem, str]:
+    """File system and path of a location in the shared folder, as seen by any process."""
+    if path.startswith("file:"):
+        path = "/" + path.removeprefix("file:").lstrip("/")
+    return fs.FileSystem.from_uri(path)
+
+
 def source_tag(path: str) -> str:
     """Short stable tag of an input location, so outputs of different inputs never mix."""
     return hashlib.sha1(path.rstrip("/").encode("utf-8")).hexdigest()[:12]

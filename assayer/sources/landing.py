@@ -20,21 +20,16 @@ from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from assayer.session import open_location
+
 FORMAT = "landed_arrivals"
 #: Arrivals into which a backlog is dealt: one micro-batch each.
 BACKLOG_ARRIVALS = 5
 
 
-def _open(path: str) -> tuple[fs.FileSystem, str]:
-    """File system and path of a location in the shared folder."""
-    if path.startswith("file:"):
-        path = "/" + path.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(path)
-
-
 def arrivals(path: str) -> dict[int, list[str]]:
     """The files of every arrival in the zone, by its number. Writes that didn't end are left out."""
-    system, root = _open(path)
+    system, root = open_location(path)
     found: dict[int, list[str]] = {}
     for landing in system.get_file_info(fs.FileSelector(root, allow_not_found=True)):
         files = [f.path for f in system.get_file_info(fs.FileSelector(landing.path, recursive=True))]
@@ -92,7 +87,7 @@ class _Arrivals(DataSourceStreamReader):
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
         schema = to_arrow_schema(self.schema)
-        system, _ = _open(self.path)
+        system, _ = open_location(self.path)
         with system.open_input_file(partition.value) as file:
             for batch in pq.ParquetFile(file).iter_batches(columns=schema.names):
                 columns = [batch.column(f.name).cast(f.type, safe=False) for f in schema]

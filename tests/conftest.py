@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 TABLES = [
     "purchases",
     "purchase_deliveries",
+    "purchase_replays",
     "payment_transactions",
     "purchase_cases",
     "suites",

@@ -20,7 +20,7 @@ def ts(text: str | None):
     return dt.datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
-USER, PRODUCT = 1799867122, 158
+USER, PRODUCT = 4200017, 23
 
 # (transaction_id, created_at, expected) of the two worked cases.
 TEST1 = [

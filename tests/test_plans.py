@@ -7,7 +7,7 @@ import inspect
 
 import pytest
 
-from assayer.plans import cases, health, purchases, shared, suites
+from assayer.plans import cases, health, loads, purchases, rules, shared, suites
 
 # Jobs that write tables or run several actions are covered by their own tests.
 SKIP = {
@@ -29,7 +29,7 @@ SKIP = {
 
 def batch_jobs():
     jobs = []
-    for module in (cases, health, purchases, shared, suites):
+    for module in (cases, health, loads, purchases, rules, shared, suites):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_") or name in SKIP:
                 continue
