@@ -11,10 +11,12 @@ import gzip
 import io
 import json
 import posixpath
+import re
 import struct
 import uuid
 import zipfile
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -39,7 +41,7 @@ def warc_record(page_id: int | None, url: str | None, payload: bytes, digest: st
         "WARC-Type": "revisit" if revisit else "response",
         "WARC-Record-ID": f"<{_RECORD_ID}{'' if page_id is None else page_id}>",
         "WARC-Date": "1970-01-01T00:00:00Z",
-        "WARC-Target-URI": "".join((url or "").split()),
+        "WARC-Target-URI": re.sub(r"\s", lambda m: quote(m[0]), (url or "").strip()),
         "WARC-Payload-Digest": f"sha1:{digest}",
         "Payload-Length": len(payload),
         "Content-Type": "application/http; msgtype=response",
@@ -142,7 +144,8 @@ def write_archives(pages: DataFrame) -> DataFrame:
             target.close()
             yield pa.RecordBatch.from_arrays([pa.array([path])], names=["path"])
 
-    rows = with_revisits(pages).select("page_id", "url", "html", "payload_digest", "refers_to")
+    rows = with_revisits(pages.select("page_id", "url", "html"))
+    rows = rows.select("page_id", "url", "html", "payload_digest", "refers_to")
     return stored(rows.mapInArrow(write, "path string"), "packages")
 
 
