@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 DAY_MS = 86_400_000
 HOUR_US = 3_600_000_000
+#: The last millisecond since 1970 that a timestamp holds, in the year 294247.
+LAST_MS = (2**63 - 1) // 1000
 
 
 def period_ms(days: int) -> int:
@@ -14,6 +16,11 @@ def period_ms(days: int) -> int:
     return int(days) * DAY_MS
 
 
+def timestamp_within_range(ms: Column) -> Column:
+    """The timestamp of a number of milliseconds since 1970; NULL if it lies beyond ``LAST_MS``."""
+    return F.when(ms <= LAST_MS, F.timestamp_millis(ms))
+
+
 def hour_start(ts: Column) -> Column:
     """Start of the UTC hour holding ``ts``."""
     us = F.unix_micros(ts)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayer.functions.labels import PAYMENT_ORDER_LABEL, PAYMENT_PARITY_LABEL
+from assayer.functions.timestamps import LAST_MS, timestamp_within_range
 from assayer.operators import checks
 from assayer.operators.cases import failed
 from assayer.operators.health import hourly_counts
@@ -75,12 +76,15 @@ def expiry_stacking(spark: SparkSession, data_dir: str) -> DataFrame:
 def expiry_stacking_single_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rule over the whole table as one sequence, ignoring user and product.
 
-    Still distributed: the single sequence is cut into range buckets.
+    Still distributed: the single sequence is cut into range buckets. Each purchase may add
+    30 days, so a few million of them lead beyond the range of timestamps. ``expiry_ms`` has
+    every expiry, in milliseconds since 1970; ``expire_time_after_purchase`` is NULL beyond it.
     """
     start(spark)
+    given = "expire_time_after_purchase"
     p = read_purchases(spark, data_dir).select(*EXPIRY_COLUMNS)
-    p = p.withColumn("_given", F.col("expire_time_after_purchase"))
-    return stack_expiry(p, keys=[], ties=["_given"]).select(*EXPIRY_COLUMNS)
+    s = stack_expiry(p, keys=[], ties=[given], out="expiry_ms", millis=True)
+    return s.withColumn(given, timestamp_within_range(F.col("expiry_ms"))).select(*EXPIRY_COLUMNS, "expiry_ms")
 
 
 def stacking_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -450,7 +454,7 @@ FROM stacked"""
 EXPIRY_STACKING_SINGLE_SEQUENCE_SQL = f"""WITH RECURSIVE {stacking_cte(
     "SELECT * FROM purchases", [], ["expire_time_after_purchase"])}
 SELECT user_id, product_id, transaction_id, created_at,
-       {expiry_ts('_e')} AS expire_time_after_purchase
+       {expiry_ts(f'(CASE WHEN _e <= {LAST_MS} THEN _e END)')} AS expire_time_after_purchase, _e AS expiry_ms
 FROM stacked"""
 
 EXPIRY_STACKING_TIES_REPORT_SQL = f"""WITH RECURSIVE {stacking_cte(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from assayer.operators.stacking import (
     register_expiry_function,
     stack_expiry,
 )
+from assayer.plans.purchases import expiry_stacking_single_sequence
 from tests.conftest import spark_rows
 from tests.fixtures import purchases_from
 
@@ -88,6 +90,26 @@ def test_single_sequence_matches_loop(spark):
     assert sorted(spark_rows(got), key=repr) == loop_expiries(rows, keyed=False)
 
 
+def test_single_sequence_goes_on_beyond_the_range_of_timestamps(spark):
+    # made up for the test: the last purchases are so late that no timestamp holds their expiry
+    last_us = 2**63 - 1
+    rows = [(1, 1, 10, 0), (2, 1, 11, last_us - 40 * DAY_US), (3, 2, 12, last_us - 20 * DAY_US), (3, 2, 13, None)]
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    given = spark.createDataFrame(rows, "user_id long, product_id long, transaction_id long, us long").select(
+        "user_id", "product_id", F.lit(None).cast("timestamp").alias("expire_time_after_purchase"), "transaction_id",
+        F.timestamp_micros("us").alias("created_at"), F.lit(1).cast("long").alias("load_id"),
+        F.timestamp_micros(F.lit(0)).alias("loaded_at"),
+    )
+    given.write.parquet(f"{folder}/purchases.parquet")
+    got = expiry_stacking_single_sequence(spark, folder).select(
+        "transaction_id", "expiry_ms", F.unix_millis("expire_time_after_purchase")
+    )
+    second = (last_us - 40 * DAY_US) // 1000 + PERIOD_MS
+    assert sorted(spark_rows(got)) == [
+        (10, PERIOD_MS, PERIOD_MS), (11, second, second), (12, second + PERIOD_MS, None), (13, None, None)
+    ]
+
+
 def test_independent_of_row_order(spark):
     rows = random_rows(6, 200)
     shuffled = rows[:]
