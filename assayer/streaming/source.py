@@ -30,13 +30,15 @@ def stream_glob(spark: SparkSession, location: str, name: str = "purchases") ->
     return folder
 
 
-def purchase_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    """Purchases read as a stream with the declared schema, a few files per micro-batch."""
-    return (
-        spark.readStream.schema(PURCHASES_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(path)
-    )
+def purchase_stream(spark: SparkSession, path: str, files_per_batch: int | None = 1) -> DataFrame:
+    """Purchases read as a stream with the declared schema, a few files per micro-batch.
+
+    With None, a micro-batch takes all files that are there.
+    """
+    reader = spark.readStream.schema(PURCHASES_SCHEMA)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
 
 
 def run_available(writer, checkpoint: str) -> None:

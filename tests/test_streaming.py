@@ -199,6 +199,15 @@ def test_event_time_stream_drops_only_rows_beyond_the_lateness_bound(spark):
     assert sorted(spark_rows(streamed)) == sorted(spark_rows(batch))
 
 
+def test_purchase_hours_of_a_table_in_several_files_are_all_counted(spark):
+    from assayer.streaming.hourly import hourly_purchase_health_event_time
+
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    write_landing(os.path.join(work, "purchases.parquet"), sorted(LOADS))
+    counted = hourly_purchase_health_event_time(spark, work)
+    assert sorted(spark_rows(counted)) == sorted(spark_rows(hourly_counts(all_rows(spark), "created_at")))
+
+
 def test_load_split_over_a_restart_is_checked_again_as_a_whole(spark):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     landing = os.path.join(work, "purchases")
