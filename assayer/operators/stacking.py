@@ -107,6 +107,21 @@ def stack_expiry(
     return res.select(*keep)
 
 
+def stack_expiry_within_keys(df: DataFrame, keys: list[str], days: int = 30) -> DataFrame:
+    """``stack_expiry`` for rows that already lie together by key: one window per key.
+
+    No row is moved or stored on the way, but a key's rows are scanned by a single task.
+    """
+    period = F.lit(period_ms(days))
+    order = [F.col(c).asc_nulls_first() for c in ("created_at", "transaction_id")]
+    window = Window.partitionBy(*keys, F.col("created_at").isNotNull()).orderBy(*order)
+    numbered = df.withColumn("_n", F.row_number().over(window).cast("long"))
+    start = F.max(F.unix_millis("created_at") - (F.col("_n") - 1) * period)
+    so_far = window.rowsBetween(Window.unboundedPreceding, 0)
+    expiry = F.timestamp_millis(F.col("_n") * period + start.over(so_far))
+    return numbered.withColumn("expire_time_after_purchase", expiry).drop("_n")
+
+
 def expiry_step(ts: str, copies: str | None = None, days: int = 30, stack_days: int | None = None) -> Step:
     """The rule as a step from one expiry to the next, in milliseconds since 1970.
 

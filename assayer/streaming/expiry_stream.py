@@ -1,118 +1,45 @@
 """Stacked expiries kept current from the purchase stream.
 
 State per (user, product) holds that key's purchases (time, id, load), kept in
-the streaming checkpoint. Each micro-batch merges the new rows into the state,
-recomputes the key's whole sequence (a late purchase changes the expiries after
-it) and emits the key's rows; the sink replaces those keys' rows in the
-expiry table, as one version for each batch. The per-key recomputation is the closed form of the
-rule (a running maximum) over numpy arrays.
+the streaming checkpoint. Each micro-batch adds the new rows to the state and
+emits all purchases of the keys that it touches, as a late purchase changes the
+expiries after it; the sink stacks them anew and replaces those keys' rows in the
+expiry table, as one version for each batch.
 """
 
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from assayer.functions.timestamps import period_ms
+from assayer.operators.stacking import stack_expiry_within_keys
 from assayer.plans.common import output_dir, start
+from assayer.session import settings
 from assayer.sources.landing import arriving, run_until_caught_up
 from assayer.sources.tables import read_purchases
 from assayer.streaming.incremental import EXPIRY_COLUMNS, EXPIRY_TABLE, KEYS
 from assayer.streaming.keyed_table import read_keyed, replace_keys
 
-OUTPUT = T.StructType(
-    [
-        T.StructField("user_id", T.LongType()),
-        T.StructField("product_id", T.LongType()),
-        T.StructField("transaction_id", T.LongType()),
-        T.StructField("created_us", T.LongType()),
-        T.StructField("load_id", T.LongType()),
-        T.StructField("expiry_ms", T.LongType()),
-    ]
-)
-STATE = T.StructType(
-    [
-        T.StructField("created_us", T.ArrayType(T.LongType())),
-        T.StructField("transaction_id", T.ArrayType(T.LongType())),
-        T.StructField("load_id", T.ArrayType(T.LongType())),
-    ]
-)
+#: The state grows with the table, so it is kept on the executors' disks, not in their heaps.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
 
 
-def sequence_expiries(created_us: pd.Series, transaction_id: pd.Series, days: int = 30) -> pd.Series:
-    """Expiry (epoch ms) of each row of one key's purchases; NULL where untimed."""
-    period = period_ms(days)
-    out = pd.Series(pd.array([None] * len(created_us), dtype="Int64"), index=created_us.index)
-    timed = created_us.notna()
-    if timed.any():
-        frame = pd.DataFrame(
-            {"c": created_us[timed].astype("int64"), "t": transaction_id[timed].astype("int64")}
-        ).sort_values(["c", "t"], kind="mergesort")
-        ms = np.floor_divide(frame["c"].to_numpy(), 1000)
-        n = np.arange(1, len(ms) + 1, dtype=np.int64)
-        running = np.maximum.accumulate(ms - (n - 1) * period)
-        out.loc[frame.index] = n * period + running
-    return out
-
-
-def _advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    new = pd.concat(list(batches), ignore_index=True)[["created_us", "transaction_id", "load_id"]]
-    if state.exists:
-        created, tx, loads = state.get
-        old = pd.DataFrame({"created_us": created, "transaction_id": tx, "load_id": loads})
-        rows = pd.concat([old, new], ignore_index=True)
-    else:
-        rows = new
-    rows["created_us"] = rows["created_us"].astype("Int64")
-    state.update(
-        (
-            [None if pd.isna(v) else int(v) for v in rows["created_us"]],
-            [int(v) for v in rows["transaction_id"]],
-            [int(v) for v in rows["load_id"]],
-        )
-    )
-    expiry = sequence_expiries(rows["created_us"], rows["transaction_id"])
-    yield pd.DataFrame(
-        {
-            "user_id": np.full(len(rows), key[0], dtype=np.int64),
-            "product_id": np.full(len(rows), key[1], dtype=np.int64),
-            "transaction_id": rows["transaction_id"].astype("int64"),
-            "created_us": rows["created_us"],
-            "load_id": rows["load_id"].astype("int64"),
-            "expiry_ms": expiry,
-        }
-    )
-
-
-def expiry_updates(stream: DataFrame) -> DataFrame:
-    """Per micro-batch, the full recomputed sequence of every key the batch touched."""
-    prepared = stream.select(
-        *KEYS, "transaction_id", F.unix_micros("created_at").alias("created_us"), "load_id"
-    )
-    return prepared.groupBy(*KEYS).applyInPandasWithState(
-        _advance, OUTPUT, STATE, "update", GroupStateTimeout.NoTimeout
-    )
+def touched_purchases(stream: DataFrame) -> DataFrame:
+    """Per micro-batch, every key that it touched with all its ``purchases`` so far."""
+    purchase = F.struct("transaction_id", "created_at", "load_id")
+    return stream.groupBy(*KEYS).agg(F.collect_list(purchase).alias("purchases"))
 
 
 def _sink(spark: SparkSession, table_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(
-            *KEYS,
-            "transaction_id",
-            F.timestamp_micros("created_us").alias("created_at"),
-            F.timestamp_millis("expiry_ms").alias("expire_time_after_purchase"),
-            "load_id",
-        ).checkpoint(eager=True)
-        if rows.isEmpty():
-            return
-        replace_keys(spark, rows, table_dir, KEYS, EXPIRY_TABLE, batch_id)
+        rows = batch.select(*KEYS, F.explode("purchases").alias("p")).select(*KEYS, "p.*")
+        replace_keys(spark, stack_expiry_within_keys(rows, KEYS), table_dir, KEYS, EXPIRY_TABLE, batch_id)
 
     return write
 
@@ -120,13 +47,14 @@ def _sink(spark: SparkSession, table_dir: str):
 def run_expiry_stream(stream: DataFrame, base: str) -> DataFrame:
     """Consume a stream of purchases into the expiry table below ``base``."""
     spark, table_dir = stream.sparkSession, posixpath.join(base, "table")
-    writer = expiry_updates(stream).writeStream.outputMode("update").foreachBatch(_sink(spark, table_dir))
-    run_until_caught_up(writer, posixpath.join(base, "checkpoint"))
+    writer = touched_purchases(stream).writeStream.outputMode("update").foreachBatch(_sink(spark, table_dir))
+    with settings(spark, STATE_ON_DISK):
+        run_until_caught_up(writer, posixpath.join(base, "checkpoint"))
     return read_keyed(spark, table_dir, KEYS, EXPIRY_TABLE).select(*EXPIRY_COLUMNS)
 
 
 def expiry_stacking_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stacked expiries maintained from the purchase stream; returns the expiry table."""
     start(spark)
-    base = output_dir(spark, "expiry_streamed", data_dir)
+    base = output_dir(spark, "expiry_stream", data_dir)
     return run_expiry_stream(arriving(read_purchases(spark, data_dir), base), base)

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from assayer.session import stored
+
 VERSION, WHOLE = "version", "whole"
 #: Versions after which the whole table is written again: a day of hourly changes.
 WHOLE_EVERY = 24
@@ -57,13 +59,14 @@ def replace_keys(
 ) -> None:
     """Make the stored rows of every key in ``new_rows`` exactly the rows given here.
 
-    ``new_rows`` must not be empty. Versions are applied in increasing order; writing one
-    again replaces it, so a change can be repeated after a failure.
+    Versions are applied in increasing order; writing one again replaces it, so a change can
+    be repeated after a failure.
     """
     rows = new_rows.select(*schema.names)
-    stored, last_whole = _from_last_whole(spark, table_dir, version)
-    whole = stored is None or version - last_whole >= WHOLE_EVERY
-    if whole and stored is not None:
+    earlier, last_whole = _from_last_whole(spark, table_dir, version)
+    whole = earlier is None or version - last_whole >= WHOLE_EVERY
+    if whole and earlier is not None:
+        rows = stored(rows, "replaced-keys")  # read twice below
         current = read_keyed(spark, table_dir, keys, schema, version)
         rows = rows.unionByName(same_keys(current, keys, rows, "left_anti"))
     rows.write.mode("overwrite").parquet(f"{table_dir}/{WHOLE}={int(whole)}/{VERSION}={version}")

@@ -110,6 +110,16 @@ def test_expiry_stream_with_late_purchase_and_restart(spark):
     assert user1[11].isoformat().startswith("2021-02-23")  # moved by the late purchase
 
 
+def test_expiry_stream_stacks_missing_users_and_rewrites_the_table(spark, monkeypatch):
+    monkeypatch.setattr(keyed_table, "WHOLE_EVERY", 2)
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    everything = all_rows(spark).withColumn("user_id", F.when(F.col("user_id") != 2, F.col("user_id")))
+    streamed = run_expiry_stream(arriving(everything, work), work)
+    assert expiry_bag(streamed) == expiry_bag(stack_expiry(everything))
+    whole = {r.version for r in spark.read.parquet(os.path.join(work, "table")).where("whole = 1").collect()}
+    assert whole == {0, 2}
+
+
 def current_expiries(spark, table):
     return expiry_bag(read_keyed(spark, table, KEYS, EXPIRY_TABLE))
 
