@@ -39,6 +39,7 @@ def stack_expiry(
     branch: str | None = None,
     n_buckets: int | None = None,
     millis: bool = False,
+    copies: bool = True,
 ) -> DataFrame:
     """Add (or replace) ``out`` with the stacked expiry of every row.
 
@@ -49,7 +50,9 @@ def stack_expiry(
     Rows are ordered by ``ts``, then ``tx``, then ``ties`` (NULLs first); ties
     only decide which of several otherwise equal rows gets which expiry. With
     ``branch``, also add that column: 'first', 'stacked' or 'restart' (NULL for
-    rows without a purchase time). All other columns pass through.
+    rows without a purchase time). All other columns pass through. Set ``copies`` to
+    False where no two rows are equal: they are then not grouped to count copies, which
+    takes the memory and the shuffle of a whole table.
     """
     keys = list(keys)
     ties = list(ties)
@@ -64,7 +67,10 @@ def stack_expiry(
     # Exact copies (equal in every column kept) become one row with a weight ``_w``,
     # counted before anything is shuffled; copies are expanded at the end.
     kept = [c for c in df.columns if c not in (out, branch)]
-    counted = data.groupBy(*kept, "_f", "_us", "_ms").agg(F.count(F.lit(1)).alias("_w"))
+    if copies:
+        counted = data.groupBy(*kept, "_f", "_us", "_ms").agg(F.count(F.lit(1)).alias("_w"))
+    else:
+        counted = data.select(*kept, "_f", "_us", "_ms", F.lit(1).cast("long").alias("_w"))
     packed = add_buckets(counted, keys, ["_f", "_us", tx] + ties, n_buckets)
     part = ["_b", *keys, "_f"]
     window = Window.partitionBy(*part).orderBy(

@@ -34,7 +34,7 @@ def purchase_summary_table(spark: SparkSession, data_dir: str) -> DataFrame:
     start(spark)
     rows = one_row_per_purchase(read_purchases(spark, data_dir))
     names = ["transaction_id", "user_id", "product_id", "created_at", "expire_time_after_purchase", "n_deliveries"]
-    new = stored(stack_expiry(rows).select(*names), "purchase-summary")
+    new = stored(stack_expiry(rows, copies=False).select(*names), "purchase-summary")
     require_rows(new).collect()
     replace_table(checks.dataset_checks(new), output_dir(spark, "purchase_summary_checks", data_dir))
     return replace_table(new, output_dir(spark, "purchase_summary", data_dir))

@@ -90,6 +90,12 @@ def test_single_sequence_matches_loop(spark):
     assert sorted(spark_rows(got), key=repr) == loop_expiries(rows, keyed=False)
 
 
+def test_different_rows_stack_alike_without_counting_copies(spark):
+    df = to_df(spark, random_rows(7, 300)).distinct()
+    counted, uncounted = (stack_expiry(df, n_buckets=5, copies=copies) for copies in (True, False))
+    assert sorted(spark_rows(counted), key=repr) == sorted(spark_rows(uncounted), key=repr)
+
+
 def test_single_sequence_goes_on_beyond_the_range_of_timestamps(spark):
     # made up for the test: the last purchases are so late that no timestamp holds their expiry
     last_us = 2**63 - 1
